@@ -60,6 +60,11 @@ def uniform_draw(key: ColumnOrName, seed: int | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
 
 
+def sql_double(value: float) -> str:
+    """A finite number as an exact SQL literal. Long formulas reach the JVM faster as text."""
+    return f"({float(value)!r}D)"
+
+
 def number_array(values: Iterable[float], element_type: str = "double") -> Column:
     """A constant array, sent to the JVM as one string rather than as one call per element."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ def as_matrix(block: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.nd
     return np.column_stack([np.asarray(block[name]) for name in columns])
 
 
+def from_lists(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays as a matrix."""
+    return np.asarray(pc.list_flatten(column)).reshape(len(column), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column of arrays, one per row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances with a row per point and a column per other point."""
     squares = points @ (-2 * others.T)

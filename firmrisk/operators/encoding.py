@@ -35,32 +35,37 @@ def filled_category(name: str) -> Column:
     return F.coalesce(category_text(name), F.lit(MISSING))
 
 
+def stacked_categories() -> Column:
+    """Generator: a row for each of a firm's filled categories, as ``index`` and ``category``."""
+    return F.posexplode(F.array(*map(filled_category, CATEGORIES))).alias("index", "category")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """One-hot slots: ``table`` gives each feature's categories a slot from 0 to ``width - 1``."""
+    """One-hot slots: ``table`` gives each category its slot, ``widths`` counts them per feature."""
 
     table: DataFrame
-    width: int
+    widths: tuple[int, ...]
 
     @classmethod
     def fit(cls, firms: DataFrame, min_firms: int = MIN_CATEGORY_FIRMS) -> Vocabulary:
         """Give each frequent category a slot, and each feature's rare ones one slot together."""
-        stacked = F.posexplode(F.array(*map(filled_category, CATEGORIES))).alias("index", "category")
-        counted = firms.select(stacked).groupBy("index", "category").agg(F.count("*").alias("firms"))
-        return cls.from_counts(counted, min_firms)
+        categories = firms.select(stacked_categories()).groupBy("index", "category")
+        return cls.from_counts(categories.agg(F.count("*").alias("firms")), min_firms)
 
     @classmethod
-    def from_counts(cls, counted: DataFrame, min_firms: int) -> Vocabulary:
+    def from_counts(cls, counted: DataFrame, min_firms: int = MIN_CATEGORY_FIRMS) -> Vocabulary:
         """The same from ``firms`` per feature ``index`` and ``category``; other columns stay."""
         counted = counted.withColumn("infrequent", F.col("firms") < min_firms)
         ordered = numbered(counted, ["index", "infrequent", "category"])
         blocks = ordered.groupBy("index").agg(
             F.min("position"), F.count_if(~F.col("infrequent")), F.bool_or("infrequent")
         )
-        width, shifts, shared_slots = 0, [0] * len(CATEGORIES), [0] * len(CATEGORIES)
-        for index, first, own, shared in sorted(collect_bounded(blocks, len(CATEGORIES), "features")):
-            shifts[index], shared_slots[index] = width - first, width + own
-            width += own + shared
+        widths, shifts, shared_slots = ([0] * len(CATEGORIES) for _ in range(3))
+        for index, first, own, shared in sorted(collect_bounded(blocks, len(widths), "features")):
+            start = sum(widths)
+            widths[index], shifts[index] = own + shared, start - first
+            shared_slots[index] = start + own
         slot = F.least(
             F.col("position") + F.get(number_array(shifts, "bigint"), "index"),
             F.get(number_array(shared_slots, "bigint"), "index"),
@@ -68,7 +73,7 @@ class Vocabulary:
         table = ordered.select(
             name_at(CATEGORIES, "index").alias("feature"), "*", slot.cast("int").alias("slot")
         )
-        return cls(table.drop("index", "position"), width)
+        return cls(table.drop("index", "position"), tuple(widths))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<feature>_slot``, the slot set to 1; a category unseen in training sets none."""

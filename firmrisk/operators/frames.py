@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from firmrisk.functions.numeric import ColumnOrName, as_column, number_array, uniform_draw
 from firmrisk.session import materialize
@@ -105,7 +105,11 @@ class Lookup:
 
 
 def _byte_size(df: DataFrame) -> int:
-    """The size of a table of text and fixed-width columns in Spark's row format."""
-    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    row_size = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(df.columns) + len(texts) + 1)
+    """The size in Spark's row format of a table of texts, numbers and arrays of numbers."""
+    row_size = F.lit(8 * (len(df.columns) + 1))
+    for field in df.schema:
+        if isinstance(field.dataType, StringType):
+            row_size += F.zeroifnull(F.octet_length(field.name)) + 8
+        elif isinstance(field.dataType, ArrayType):
+            row_size += 8 * F.zeroifnull(F.array_size(field.name)) + 16
     return df.agg(F.sum(row_size)).first()[0] or 0

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmrisk.functions.numeric import clip, number_array
+from firmrisk.functions.numeric import number_array, sql_double
 from firmrisk.operators.features import SEGMENT_FEATURES, segment_features
 from firmrisk.operators.frames import local_table
 from firmrisk.operators.quantiles import (
@@ -31,7 +31,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 @dataclass(frozen=True)
 class Adjustment:
-    """What is done to one column, in this order: clip to ``caps``, fill nulls, shift and divide."""
+    """What is done to one column, in this order: fill nulls, clip to ``caps``, shift and divide."""
 
     caps: tuple[float, float] | None = None
     fill: float | None = None
@@ -39,14 +39,15 @@ class Adjustment:
     spread: float = 1.0
 
     def __call__(self, name: str) -> Column:
-        value = F.expr(f"double({name})")
-        if self.caps is not None:
-            value = clip(value, *self.caps)
+        value = f"double({name})"
         if self.fill is not None:
-            value = F.coalesce(value, F.lit(self.fill))
+            value = f"coalesce({value}, {sql_double(self.fill)})"
+        if self.caps is not None:
+            low, high = map(sql_double, self.caps)
+            value = f"if({value} IS NULL, NULL, least(greatest({value}, {low}), {high}))"
         if (self.centre, self.spread) != (0.0, 1.0):
-            value = (value - self.centre) / self.spread
-        return value
+            value = f"({value} - {sql_double(self.centre)}) / {sql_double(self.spread)}"
+        return F.expr(value)
 
 
 Adjustments = Mapping[str, Adjustment]
@@ -78,11 +79,14 @@ def fit_robust_scale(df: DataFrame, columns: Sequence[str]) -> Adjustments:
     return adjustments
 
 
-def fit_standardization(df: DataFrame, columns: Sequence[str]) -> Adjustments:
+def fit_standardization(
+    df: DataFrame, columns: Sequence[str], allow_empty: bool = False
+) -> Adjustments:
     """Winsorise, fill with the median, then scale robustly, each step fitted on the last's output.
 
     Clipping keeps the order of values and filling inserts equal ones in the middle, so all three
-    steps follow from order statistics of the raw column and share their scans.
+    steps follow from order statistics of the raw column and share their scans. A column without
+    any value is an error, or with ``allow_empty`` becomes all zeros.
     """
 
     def choose_ranks(count: int, missing: int) -> set[int]:
@@ -90,7 +94,9 @@ def fit_standardization(df: DataFrame, columns: Sequence[str]) -> Adjustments:
         raw_ranks = {_rank_before_filling(rank, count, missing) for rank in filled_ranks}
         return quantile_ranks(count, (*CAPS, 0.5)) | raw_ranks - {None}
 
-    found = _require_values(order_statistics(df, columns, choose_ranks))
+    found = order_statistics(df, columns, choose_ranks)
+    if not allow_empty:
+        _require_values(found)
     return {name: _standardization(statistics) for name, statistics in found.items()}
 
 
@@ -149,6 +155,8 @@ def _rank_before_filling(rank: int, count: int, missing: int) -> int | None:
 
 def _standardization(statistics: OrderStatistics) -> Adjustment:
     caps, count, missing = _caps(statistics), statistics.count, statistics.missing
+    if not count:
+        return Adjustment(caps=(0.0, 0.0), fill=0.0)
 
     def clipped_at(rank: int) -> float:
         value = statistics.values[rank]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmrisk.functions.accounts import ratio
-from firmrisk.functions.numeric import ColumnOrName
+from firmrisk.functions.numeric import ColumnOrName, sql_double
 from firmrisk.operators.frames import collect_bounded, local_table, name_at
 from firmrisk.operators.quantiles import group_medians
 
@@ -47,7 +47,7 @@ def is_high_risk(segment: ColumnOrName) -> Column:
 
 
 def name_segments(firms: DataFrame, cluster: str) -> DataFrame:
-    """Add ``segment``: the clusters 0 to 4 lettered A to E by descending median net margin.
+    """Letter the clusters 0 to 4 by descending median net margin, as ``segment`` and ``high_risk``.
 
     Cluster numbers are an accident of the seed, whereas this ladder means the same in every run.
     """
@@ -56,7 +56,14 @@ def name_segments(firms: DataFrame, cluster: str) -> DataFrame:
     found = dict(collect_bounded(medians, len(SEGMENT_TITLES), "clusters"))
     letters = dict(zip(sorted(found, key=lambda c: (-found[c], c)), SEGMENT_TITLES))
     names = [letters.get(number) for number in range(len(SEGMENT_TITLES))]
-    return firms.withColumn("segment", name_at(names, cluster))
+    named = firms.withColumn("segment", name_at(names, cluster))
+    return named.withColumn("high_risk", is_high_risk("segment"))
+
+
+def with_title(report: DataFrame) -> DataFrame:
+    """Add the ``title`` that describes each row's segment."""
+    titles = F.create_map(*(F.lit(part) for pair in SEGMENT_TITLES.items() for part in pair))
+    return report.withColumn("title", titles[F.col("segment")])
 
 
 def load_centres(table: DataFrame) -> dict[str, tuple[float, ...]]:
@@ -138,5 +145,5 @@ def _with_nearest(points: DataFrame, centres: Centres, has_point: Column) -> Dat
 
 
 def _squared_distance(centre: Sequence[float]) -> Column:
-    gaps = [f"({name} - {float(value)!r}D)" for name, value in zip(POINT, centre, strict=True)]
+    gaps = [f"({name} - {sql_double(value)})" for name, value in zip(POINT, centre, strict=True)]
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))

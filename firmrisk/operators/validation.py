@@ -46,6 +46,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def valid_rows(parsed: DataFrame) -> DataFrame:
+    """The typed firms among the rows of :func:`parse_lines`, without their raw lines."""
+    return parsed.where(F.isnull("fault")).drop("fault", "line")
+
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """The other rows of :func:`parse_lines`: the raw lines as they came, each with its fault."""
+    return parsed.where(F.isnotnull("fault")).drop(*FIRM_COLUMNS)
+
+
 def label_spellings(lines: DataFrame) -> DataFrame:
     """Each spelling of the label in well-shaped lines, what it parses to and how common it is."""
     fields = F.col("fields")

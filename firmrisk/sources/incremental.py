@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmrisk.sources.storage import Location
 
@@ -17,6 +18,15 @@ COMPACTION_FACTOR = 8
 _MARKER = re.compile(r"_(batches-(\d+)-(\d+)-\w+)\.done")
 
 
+def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge for a table of running counts: all columns but the keys are added up."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
+
+    return merge
+
+
 class _Part(NamedTuple):
     """A folder that holds the changes of the batches ``first`` to ``last``."""
 

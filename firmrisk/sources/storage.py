@@ -61,11 +61,15 @@ class Location:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
-    def write_json(self, record: Any) -> None:
-        """Write one small record as a new JSON file."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small new file."""
         file_system, path = self._hadoop()
         with closing(file_system.create(path, False)) as stream:
-            stream.write(json.dumps(record, indent=2, ensure_ascii=False).encode())
+            stream.write(content)
+
+    def write_json(self, record: Any) -> None:
+        """Write one small record as a new JSON file."""
+        self.write_bytes(json.dumps(record, indent=2, ensure_ascii=False).encode())
 
     def read_json(self) -> Any:
         """Read a record that :meth:`write_json` wrote."""
@@ -75,21 +79,24 @@ class Location:
 
     def mark(self) -> None:
         """Create an empty marker file, which is atomic on every file system."""
-        file_system, path = self._hadoop()
-        file_system.create(path, False).close()
+        self.write_bytes(b"")
 
     def write_csv(self, df: DataFrame) -> None:
         """Write a new folder of CSV files with headers."""
         df.write.options(**CSV_DIALECT).csv(self.path)
 
-    def read_csv(self, schema: StructType | str) -> DataFrame:
-        """Read what :meth:`write_csv` wrote, with all text unchanged."""
+    def write_report(self, df: DataFrame) -> None:
+        """Like :meth:`write_csv`, but as a single file, for a result of a fixed, small size."""
+        self.write_csv(df.coalesce(1))
+
+    def read_csv(self, schema: StructType | str | None = None) -> DataFrame:
+        """Read what :meth:`write_csv` wrote, text unchanged; without a schema all columns are text."""
         reader = self.spark.read.options(**CSV_DIALECT, **KEEP_EMPTY_TEXT, multiLine=True)
-        return reader.schema(schema).csv(self.require().path)
+        return reader.csv(self.require().path, schema)
 
-    def write_parquet(self, df: DataFrame) -> DataFrame:
+    def write_parquet(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a new Parquet table and return it as stored."""
-        df.write.parquet(self.path)
+        df.write.parquet(self.path, partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(self.path)
 
     def read_parquet(self) -> DataFrame:
