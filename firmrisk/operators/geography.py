@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmrisk.functions.text import name_key
-from firmrisk.operators.frames import Lookup, collect_bounded, with_position
+from firmrisk.operators.frames import Lookup, collect_bounded, local_table, with_position
 from firmrisk.operators.risk import distress_counts
 from firmrisk.operators.segments import is_high_risk
 from firmrisk.session import materialize
 
 MAX_MACROAREAS = 10_000
 
+# Values that Italian firms give as their province but the official register does not list.
+KNOWN_FIXES = (
+    ("Reggio di Calabria", "Reggio Calabria", None, None),
+    ("Lombardia", None, "Lombardia", "Nord-ovest"),
+)
+FIXES_SCHEMA = "province string, join_name string, region string, macroarea string"
+
 
 def province_lookup(towns: DataFrame) -> DataFrame:
     """Each province with the region and macro-area of its first line in the register of towns."""
@@ -30,20 +37,22 @@ def place_lookup(provinces: DataFrame, fixes: DataFrame | None = None) -> Lookup
     """Where each spelling that firms use lies: :func:`province_lookup` with corrections applied.
 
     A fix names the register's spelling in ``join_name``, or gives the ``region`` and ``macroarea``
-    of a value that is really a region. Fixes come first and are never chained.
+    of a value that is really a region. Fixes come first and are never chained. They default to
+    :data:`KNOWN_FIXES`.
     """
+    if fixes is None:
+        fixes = local_table(provinces.sparkSession, KNOWN_FIXES, FIXES_SCHEMA)
     places = provinces.select("province", F.col("province").alias("join_name"), "region", "macroarea")
-    if fixes is not None:
-        registered = places.select("join_name", F.struct("region", "macroarea").alias("registered"))
-        place = F.when(F.isnotnull("region"), F.struct("region", "macroarea"))
-        fixed = (
-            fixes.withColumn("join_name", F.coalesce("join_name", "province"))
-            .join(registered, "join_name", "left")
-            .select("province", "join_name", F.coalesce(place, "registered").alias("place"))
-            .select("province", "join_name", "place.*")
-        )
-        places = fixed.unionByName(places.join(fixes.select("province"), "province", "left_anti"))
-    return Lookup(materialize(places), ["province"])
+    registered = places.select("join_name", F.struct("region", "macroarea").alias("registered"))
+    place = F.when(F.isnotnull("region"), F.struct("region", "macroarea"))
+    fixed = (
+        fixes.withColumn("join_name", F.coalesce("join_name", "province"))
+        .join(registered, "join_name", "left")
+        .select("province", "join_name", F.coalesce(place, "registered").alias("place"))
+        .select("province", "join_name", "place.*")
+    )
+    unfixed = places.join(fixes.select("province"), "province", "left_anti")
+    return Lookup(materialize(fixed.unionByName(unfixed)), ["province"])
 
 
 def with_region(rows: DataFrame, places: Lookup) -> DataFrame:

@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 
 from firmrisk.operators.frames import local_table
 
-CELLS_PER_DOUBLING = 32
-FAN_OUT = 4096
+CELLS_PER_SCAN = 500_000
 MAX_HISTOGRAM_CELLS = 10_000_000
 
 # Sketches of this accuracy misplace a quantile by at most 0.025% of the rows.
 SKETCH_ACCURACY = 4000
 
-# Exceeds |log2(x)| for every double, which keeps the cells of the two signs apart.
-_EXPONENT_SHIFT = 1100
+# The shift exceeds |ln(x)| for every double, which keeps the cells of the two signs apart.
+_LOG_SHIFT = 750
+_CELLS_PER_LOG = 128
+_FEWEST_PIECES = 16
 
 RankChooser = Callable[[int, int], Iterable[int]]
 
@@ -98,7 +99,7 @@ class _Span:
     """A range of one column's values that still hides some of the wanted ranks."""
 
     series: tuple[Hashable, int]
-    cell: float
+    cell: int
     low: float
     high: float
     size: int
@@ -130,10 +131,10 @@ def _select(
 
 
 def _values_in_cells(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
-    stacked = F.posexplode(F.array(*columns).cast("array<double>")).alias("column", "value")
-    magnitude = F.floor((F.log2(F.abs("value")) + _EXPONENT_SHIFT) * CELLS_PER_DOUBLING)
-    cell = F.signum("value") * F.coalesce(magnitude, F.lit(0))
-    return df.select(F.col(by).alias("group"), stacked).withColumn("cell", cell)
+    doubles = ", ".join(f"double({name})" for name in columns)
+    stacked = df.selectExpr(f"{by} AS `group`", f"posexplode(array({doubles})) AS (`column`, value)")
+    cell = F.signum("value") * (F.ln(F.abs("value")) + _LOG_SHIFT) * _CELLS_PER_LOG
+    return stacked.withColumn("cell", F.zeroifnull(cell.cast("int")))
 
 
 def _cut(values: DataFrame, spans: Sequence[_Span]) -> DataFrame:
@@ -142,15 +143,15 @@ def _cut(values: DataFrame, spans: Sequence[_Span]) -> DataFrame:
     wanted = local_table(
         values.sparkSession,
         [(i, *span.series, span.cell, span.low, span.high, span.size) for i, span in enumerate(spans)],
-        f"span int, of_group {group_type}, column int, cell double,"
-        " low double, high double, size bigint",
+        f"span int, of_group {group_type}, column int, cell int, low double, high double, size bigint",
     )
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    piece = F.floor((value - low) / (high - low) * FAN_OUT)
+    pieces = max(CELLS_PER_SCAN // len(spans), _FEWEST_PIECES)
+    piece = F.floor((value - low) / (high - low) * pieces)
     return (
         values.join(F.broadcast(wanted), ["column", "cell"])
         .where(F.equal_null("group", "of_group") & value.between(low, high))
-        .withColumn("piece", F.when(F.col("size") <= FAN_OUT, value).otherwise(piece))
+        .withColumn("piece", F.when(F.col("size") <= pieces, value).otherwise(piece))
     )
 
 
@@ -188,9 +189,11 @@ def _narrow(
     for rank in ranks:
         at = int(np.searchsorted(ends, rank, side="right"))
         cell, size, low, high = (cells[name][at].item() for name in ("cell", "size", "low", "high"))
-        if low == high:
+        first = int(ends[at]) - size
+        if low == high or rank == first:
             statistics.values[rank] = low
+        elif rank == first + size - 1:
+            statistics.values[rank] = high
         else:
-            span = _Span(series, cell, low, high, size, int(ends[at]) - size, [])
-            spans.setdefault(at, span).ranks.append(rank)
+            spans.setdefault(at, _Span(series, cell, low, high, size, first, [])).ranks.append(rank)
     return list(spans.values())

@@ -6,7 +6,7 @@ Files of doubtful quality are read as raw lines, for :mod:`firmrisk.operators.va
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -46,10 +46,12 @@ def read_scoring_file(source: Location, multiline: bool = False) -> DataFrame:
     return batch.select(ROW_NO, *SCORING_COLUMNS)
 
 
-def stream_scoring_files(
-    folder: Location, titles: Sequence[str] = SCORING_COLUMNS, multiline: bool = False
-) -> DataFrame:
-    """Unlabelled firms from the CSV files that arrive in a folder, all with these column titles."""
+def stream_scoring_files(folder: Location, multiline: bool = False) -> DataFrame:
+    """Unlabelled firms from the CSV files that arrive in a folder.
+
+    The folder must hold a file already, and all later ones must have the same header.
+    """
+    titles = _titles(folder, SCORING_COLUMNS, multiline)
     reader = folder.spark.readStream.options(**_STRICT_CSV, **_NON_FINITE, multiLine=multiline)
     reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     batch = reader.schema(_file_schema(titles)).csv(folder.path)
@@ -63,19 +65,26 @@ def read_lines(source: Location) -> DataFrame:
     return _numbered_in_file_order(lines, "line_id").select("line_id", "file_name", "line")
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(folder: Location) -> DataFrame:
     """The raw lines of the text files that arrive in a folder: ``file_name`` and ``line``."""
-    lines = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(folder)
+    lines = folder.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(folder.path)
     return lines.select("_metadata.file_name", F.col("value").alias("line"))
 
 
 def _read_firms(source: Location, required: Sequence[str], multiline: bool) -> DataFrame:
+    titles = _titles(source, required, multiline)
     reader = source.spark.read.options(**_STRICT_CSV, **_NON_FINITE, multiLine=multiline)
+    firms = reader.schema(_file_schema(titles)).csv(source.path)
+    return clean_amounts(firms.toDF(*map(_column_name, titles)))
+
+
+def _titles(source: Location, required: Sequence[str], multiline: bool) -> list[str]:
+    reader = source.spark.read.options(**_STRICT_CSV, multiLine=multiline)
     titles = reader.csv(source.require().path).columns
     names = [_column_name(title) for title in titles]
     if absent := [name for name in required if name not in names]:
         raise ValueError(f"{source.path} lacks the columns {', '.join(absent)}")
-    return clean_amounts(reader.schema(_file_schema(titles)).csv(source.path).toDF(*names))
+    return titles
 
 
 def _column_name(title: str) -> str:

@@ -26,8 +26,8 @@ def read_register(source: Location) -> DataFrame:
     The file is taken as Windows-1252, or as Latin-1 if it has a byte that Windows-1252 lacks.
     Spark's reader knows only the latter, so the difference is made up after reading.
     """
-    reader = source.spark.read.options(**CSV_DIALECT, **KEEP_EMPTY_TEXT)
-    towns = reader.csv(source.require().path, sep=";", encoding="ISO-8859-1", multiLine=True)
+    reader = source.spark.read.options(**CSV_DIALECT, **KEEP_EMPTY_TEXT, lineSep=_line_end(source))
+    towns = reader.csv(source.path, sep=";", encoding="ISO-8859-1", multiLine=True)
     positions = {name: _find_title(towns.columns, words) for name, words in HEADER_WORDS.items()}
     towns = towns.toDF(*(f"field_{index}" for index in range(len(towns.columns))))
 
@@ -41,6 +41,12 @@ def read_register(source: Location) -> DataFrame:
     )
 
 
+def _line_end(source: Location) -> str:
+    """Left to guess, Spark is misled by the bare line feeds in the titles of a Windows file."""
+    windows_lines = source.spark.read.text(source.require().path, lineSep="\r\n")
+    return "\r\n" if len(windows_lines.select(F.lit(1)).take(2)) > 1 else "\n"
+
+
 def _find_title(titles: Sequence[str], words: Sequence[str]) -> int:
     for position, title in enumerate(titles):
         if all(word in title for word in words):

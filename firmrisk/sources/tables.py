@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmrisk.functions.numeric import finite
 from firmrisk.schema import AMOUNTS
+from firmrisk.session import tuned
 
 # Bounds a micro-batch, and with it every group within one, however large the backlog is.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -17,7 +18,7 @@ def clean_amounts(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, with any amounts cleaned."""
-    return clean_amounts(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    return clean_amounts(tuned(spark).read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

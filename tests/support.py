@@ -1,15 +1,19 @@
 """Helpers to build small firm tables and to compare results."""
 
+import io
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from firmrisk.operators.frames import local_table
-from firmrisk.schema import FIRM_COLUMNS, FIRM_SCHEMA
+from firmrisk.schema import FIRM_COLUMNS, FIRM_SCHEMA, MODELS
 from firmrisk.sources.tables import clean_amounts
 
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
@@ -33,6 +37,61 @@ SOUND_FIRM = {
 }
 
 
+def local_session(scratch: Path) -> SparkSession:
+    """A session on this machine that keeps all its files in the given folder."""
+    spark = (
+        SparkSession.builder.master("local[8]")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
+        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .getOrCreate()
+    )
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+@contextmanager
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep shuffles as spread out as they are on large tables, and broadcast nothing unasked."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def from_pandas(spark: SparkSession, table: pd.DataFrame) -> DataFrame:
+    """The table in Spark, with NaN as null."""
+    return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
+
+
+def score_table(spark: SparkSession, scores: Sequence, labels: Sequence) -> DataFrame:
+    """Labelled firms with five scores each; a single number stands for the same from all models."""
+    matrix = np.asarray(scores, dtype=float).reshape(len(labels), -1) * np.ones(len(MODELS))
+    pairs = enumerate(zip(labels, matrix.tolist()), 1)
+    rows = [(number, bool(label), *own) for number, (label, own) in pairs]
+    columns = ", ".join(f"{model} double" for model in MODELS)
+    return local_table(spark, rows, f"company_id bigint, distress boolean, {columns}")
+
+
 def firm_table(spark: SparkSession, *changes: dict) -> DataFrame:
     """One firm per dict, numbered from 1, that differs from :data:`SOUND_FIRM` as the dict says."""
     firms = [{"company_id": number, **SOUND_FIRM, **own} for number, own in enumerate(changes, 1)]
