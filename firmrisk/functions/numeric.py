@@ -27,11 +27,6 @@ def safe_divide(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return finite(F.try_divide(numerator, denominator))
 
 
-def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient, or 0 for a zero denominator, as classification metrics define it."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def signed_log1p(value: ColumnOrName) -> Column:
     """``sign(x) * ln(1 + |x|)``: tames heavy tails and keeps losses apart from profits."""
     return F.signum(value) * F.log1p(F.abs(value))

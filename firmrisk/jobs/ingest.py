@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmrisk.operators import updates
 from firmrisk.operators.profiling import batch_summary
 from firmrisk.operators.validation import parse_lines, rejected_rows, valid_rows
+from firmrisk.schema import FIRM_COLUMNS
 from firmrisk.sources.firm_files import read_scoring_file
 from firmrisk.sources.incremental import IncrementalTable
 from firmrisk.sources.storage import Location, publish
@@ -58,7 +59,18 @@ def merge_firm_updates(firms: DataFrame, filings: DataFrame, folder: Location) -
     The first run opens the table with ``firms``; later ones write only their own load. A filing
     never displaces a newer one, so loads may be repeated or come in any order.
     """
-    table = IncrementalTable(folder, updates.merge_firm_rows)
-    table.commit(updates.as_opening_rows(firms), batch=0)
-    table.commit(updates.as_filed_rows(filings))
-    return updates.with_action(table.read())
+    opening, filed = _firm_table_parts(folder)
+    opening.commit(firms.select(*FIRM_COLUMNS), batch=0)
+    filed.commit(updates.latest_statements(filings.select(*updates.STATEMENT_COLUMNS)))
+    return read_firm_table(folder)
+
+
+def read_firm_table(folder: Location) -> DataFrame:
+    """The firm table that :func:`merge_firm_updates` keeps, as of its last complete load."""
+    opening, filed = _firm_table_parts(folder)
+    return updates.apply_statements(opening.read(), filed.read())
+
+
+def _firm_table_parts(folder: Location) -> tuple[IncrementalTable, IncrementalTable]:
+    filed = IncrementalTable(folder / "filings", updates.latest_statements)
+    return IncrementalTable(folder / "opening"), filed

@@ -10,7 +10,7 @@ from firmrisk.operators import audits, profiling, risk
 from firmrisk.operators.frames import local_table
 from firmrisk.schema import FIRM_COLUMNS
 from firmrisk.session import run_together
-from firmrisk.sources.storage import Location, publish
+from firmrisk.sources.storage import Location, publish, write_reports
 
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "label_distribution": profiling.class_balance,
@@ -30,19 +30,16 @@ def write_profile(firms: DataFrame, output: Location, rejected: int = 0) -> Data
     counts = profiling.dataset_summary(firms)
     others = counts.drop("firms").columns
     summary = counts.select("firms", F.lit(rejected).cast("bigint").alias("rejected"), *others)
+    reports = {name: partial(report, firms) for name, report in REPORTS.items()}
 
     with publish(output) as edition:
-
-        def write(name: str) -> None:
-            (edition / name).write_csv(REPORTS[name](firms))
-
-        totals, columns, audit, *_ = run_together(
+        totals, columns, audit, _ = run_together(
             spark,
             [
                 summary.first,
                 lambda: profiling.column_profile(firms).collect(),
                 audits.alert_formula_audit(firms).first,
-                *(partial(write, name) for name in REPORTS),
+                lambda: write_reports(reports, edition),
             ],
         )
         (edition / "dataset_summary.json").write_json(

@@ -9,9 +9,9 @@ from firmrisk.models.bundle import Bundle
 from firmrisk.operators.decisions import DEFAULT_POLICY, STORED_THRESHOLDS, decide
 from firmrisk.operators.ranking import with_rank_ensemble
 from firmrisk.schema import ID, ROW_NO
-from firmrisk.session import materialize, run_together
+from firmrisk.session import materialize
 from firmrisk.sources.firm_files import read_scoring_file
-from firmrisk.sources.storage import Location, publish
+from firmrisk.sources.storage import Location, publish, write_reports
 
 # Each decision file with its policy. The fixed 0.50 is reported in training but never acted on.
 DECISION_FILES = {**{policy: policy for policy in STORED_THRESHOLDS}, "default": DEFAULT_POLICY}
@@ -22,11 +22,11 @@ def write_decisions(ranked: DataFrame, thresholds: Mapping[str, float], output:
     with publish(output) as edition:
         scores = (edition / "scores").write_parquet(ranked)
 
-        def write(name: str) -> None:
-            decided = decide(scores, thresholds[DECISION_FILES[name]])
-            (edition / "decisions" / name).write_csv(decided.select(ID, "pred_class"))
+        def decisions(policy: str) -> DataFrame:
+            return decide(scores, thresholds[policy]).select(ID, "pred_class")
 
-        run_together(output.spark, [partial(write, name) for name in DECISION_FILES])
+        files = {name: partial(decisions, policy) for name, policy in DECISION_FILES.items()}
+        write_reports(files, edition / "decisions")
     return scores
 
 

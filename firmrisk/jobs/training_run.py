@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmrisk.jobs.modelling import cross_validate, train_bundle
+from firmrisk.jobs.modelling import train_bundle
 from firmrisk.jobs.places import cached_province_lookup
 from firmrisk.jobs.profile import write_profile
 from firmrisk.jobs.scoring import score_batch
@@ -58,11 +58,9 @@ def run_training(
     places = place_lookup(provinces, inputs.province_fixes)
     run_segmentation(firms, places, output / "segments", neighbour_map)
 
-    log.info("Cross-validating in %d folds", options.folds)
-    validation = cross_validate(firms, options, output / "validation")
-
-    log.info("Fitting the final models")
-    bundle = train_bundle(firms, validation, options, model_folder or output / "models")
+    log.info("Cross-validating in %d folds and fitting the final models", options.folds)
+    model_folder = model_folder or output / "models"
+    bundle, validation = train_bundle(firms, options, output / "validation", model_folder)
     with publish(output / "importance") as edition:
         (edition / "features").write_report(bundle.fitted.feature_importance())
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from firmrisk.operators.frames import partitions_for
 from firmrisk.schema import ID
-from firmrisk.session import materialize
 
 FEWEST_ROWS_PER_TASK = 2_000
 MOST_ROWS_PER_TASK = 1_000_000
@@ -49,10 +48,10 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
-def stage_points(points: DataFrame, rows: int) -> DataFrame:
-    """Store a table for repeated passes, in even partitions that depend only on the company ids."""
+def spread_evenly(points: DataFrame, rows: int) -> DataFrame:
+    """A table of about this many rows in even partitions that depend only on the company ids."""
     partitions = partitions_for(points.sparkSession, rows, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    return materialize(points.repartition(partitions, ID).sortWithinPartitions(ID))
+    return points.repartition(partitions, ID).sortWithinPartitions(ID)
 
 
 def sum_over_blocks(df: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
@@ -70,3 +69,24 @@ def sum_over_blocks(df: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndar
     partial_sums = df.mapInArrow(sum_in_task, "cell bigint, value double")
     totals = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     return np.asarray(totals.sort_by("cell")["value"])
+
+
+def sample_covariance(df: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, means and covariance matrix of non-null columns; zeros below two rows.
+
+    Products are summed relative to one of the rows. That keeps their precision in a single scan,
+    and gives a constant column a variance of exactly zero.
+    """
+    values = df.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+    first = values.first()
+    if first is None:
+        return 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+    origin = np.array(first)
+
+    def products(block: pa.RecordBatch) -> np.ndarray:
+        padded = np.column_stack([np.ones(block.num_rows), as_matrix(block, columns) - origin])
+        return (padded.T @ padded).ravel()
+
+    sums = sum_over_blocks(values, products).reshape(len(columns) + 1, -1)
+    rows, shift = int(sums[0, 0]), sums[0, 1:] / sums[0, 0]
+    return rows, origin + shift, (sums[1:, 1:] - rows * np.outer(shift, shift)) / max(rows - 1, 1)

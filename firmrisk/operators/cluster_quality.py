@@ -13,8 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmrisk.functions.numeric import uniform_draw
-from firmrisk.operators.blocks import as_matrix, ship_with_tasks, squared_distances, sum_over_blocks
+from firmrisk.functions.numeric import number_array, uniform_draw
+from firmrisk.operators.blocks import (
+    as_matrix,
+    ship_with_tasks,
+    spread_evenly,
+    squared_distances,
+    sum_over_blocks,
+)
 from firmrisk.operators.frames import collect_bounded, hash_sample, local_table
 from firmrisk.operators.segments import MAX_SEGMENTS
 from firmrisk.schema import ID
@@ -143,9 +149,7 @@ def silhouettes(
     probes = as_matrix(drawn, features)
 
     def summarize(block: pa.RecordBatch) -> np.ndarray:
-        chosen = membership(block)
-        used = chosen.any(axis=1)
-        members, chosen = as_matrix(block, features)[used], chosen[used].astype(float)
+        members, chosen = as_matrix(block, features), membership(block).astype(float)
         sums = np.zeros((len(counts), len(probes)))
         for start in range(0, len(members), _MEMBERS_AT_ONCE):
             part = slice(start, start + _MEMBERS_AT_ONCE)
@@ -153,7 +157,10 @@ def silhouettes(
             sums += chosen[part].T @ np.sqrt(squares, out=squares)
         return np.concatenate([chosen.sum(axis=0), sums.ravel()])
 
-    measured, sums = np.split(sum_over_blocks(points, summarize), [len(counts)])
+    own_rates = F.array(*(number_array(rates)[F.col(label).cast("int")] for label in labels))
+    thinned = points.where(F.col("draw") < F.array_max(own_rates))
+    thinned = spread_evenly(thinned, min(rows, len(counts) * SILHOUETTE_MEMBERS))
+    measured, sums = np.split(sum_over_blocks(thinned, summarize), [len(counts)])
     others = measured - membership(drawn)
     with np.errstate(divide="ignore", invalid="ignore"):
         mean_distances = np.where(others > 0, sums.reshape(len(counts), -1).T / others, np.nan)

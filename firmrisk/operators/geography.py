@@ -140,6 +140,6 @@ def province_spellings(firms: DataFrame, shapes: DataFrame) -> DataFrame:
         .groupBy("name_key")
         .agg(F.sum("firms").alias("key_firms"), (F.count("drawn") > 0).alias("on_map"))
     )
-    return spellings.join(keys, "name_key").select(
-        "province", "name_key", "firms", "key_firms", "on_map"
-    )
+    found = {name: name for name in ("key_firms", "on_map")}
+    matched = Lookup(materialize(keys), ["name_key"]).attach(spellings, ["name_key"], found)
+    return matched.select("province", "name_key", "firms", *found)

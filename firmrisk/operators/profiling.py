@@ -1,5 +1,6 @@
 """Describe the firm table: gaps, repeats, distributions and redundancy among its columns."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
@@ -7,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from firmrisk.functions.numeric import indicator, number_array, share_where, signed_log1p
-from firmrisk.operators.frames import collect_bounded, local_table
-from firmrisk.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from firmrisk.functions.numeric import indicator, share_where, signed_log1p
+from firmrisk.operators.blocks import sample_covariance
+from firmrisk.operators.frames import collect_bounded, local_table, name_at
+from firmrisk.operators.quantiles import exact_quantiles
+from firmrisk.operators.sketches import sketch_distinct, sketch_quantiles
 from firmrisk.schema import CATEGORIES, ID, LABEL, NUMBERS, ROW_NO
 
 # The summary's quantiles in thousandths, by column name.
@@ -18,9 +21,6 @@ QUANTILES = {
     for thousandths in (1, 10, 50, 100, 250, 500, 750, 900, 950, 990, 999)
 }
 
-# 2**16 registers give the distinct-count sketch a standard error of 0.4%.
-SKETCH_REGISTER_BITS = 16
-
 
 def dataset_summary(firms: DataFrame) -> DataFrame:
     """One row: size, class share, repeated ids, repeated rows and empty cells."""
@@ -95,16 +95,8 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def approx_column_profile(df: DataFrame) -> DataFrame:
     """Exact missing counts and sketched distinct counts, from one scan and no shuffle of values."""
-
-    def figures(name: str) -> list[Column]:
-        # Null has a hash of its own, and so counts as one value.
-        sketch = F.hll_sketch_agg(F.xxhash64(name), SKETCH_REGISTER_BITS)
-        return [
-            F.count_if(F.isnull(name)).alias("missing"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-        ]
-
-    return _row_per_column(df, {name: figures(name) for name in df.columns})
+    name = name_at(df.columns, "series").alias("column_name")
+    return sketch_distinct(df, df.columns).select(name, "missing", "distinct_estimate")
 
 
 def class_balance(firms: DataFrame) -> DataFrame:
@@ -140,48 +132,30 @@ def numeric_summary(firms: DataFrame) -> DataFrame:
 
 def approx_numeric_quantiles(firms: DataFrame, columns: Sequence[str] = NUMBERS) -> DataFrame:
     """The summary's quantiles from one scan, within the sketch's rank error; extremes are exact."""
-    probabilities = number_array(QUANTILES.values())
-
-    def figures(name: str) -> list[Column]:
-        value = F.col(name).cast("double")
-        return [
-            F.count(value).alias("n"),
-            F.min(value).alias("min_value"),
-            F.percentile_approx(value, probabilities, SKETCH_ACCURACY).alias("quantiles"),
-            F.max(value).alias("max_value"),
-        ]
-
-    quantiles = [F.get("quantiles", index).alias(name) for index, name in enumerate(QUANTILES)]
-    return _row_per_column(firms, {name: figures(name) for name in columns}).select(
-        "column_name", "n", "min_value", *quantiles, "max_value"
+    return sketch_quantiles(firms, columns, list(QUANTILES.values())).select(
+        name_at(columns, "series").alias("column_name"),
+        "n",
+        F.col("low").alias("min_value"),
+        *(F.get("quantiles", index).alias(name) for index, name in enumerate(QUANTILES)),
+        F.col("high").alias("max_value"),
     )
 
 
 def feature_covariance(firms: DataFrame, columns: Sequence[str] = NUMBERS) -> DataFrame:
     """Sample covariance and correlation of each pair of signed-log columns, over complete rows."""
     logs = firms.dropna(subset=list(columns)).select(*(signed_log1p(c).alias(c) for c in columns))
-    # Rounding can leave a constant column a tiny variance, so its extremes decide.
-    deviation = {c: F.when(F.min(c) < F.max(c), F.sqrt(F.covar_samp(c, c))) for c in columns}
-    pairs = [
-        F.struct(F.lit(a), F.lit(b), F.count("*"), F.covar_samp(a, b), deviation[a], deviation[b])
-        for a, b in combinations_with_replacement(sorted(columns), 2)
-    ]
-    return (
-        logs.agg(F.array(*pairs).alias("pairs"))
-        .select(F.inline("pairs"))
-        .toDF("feature_a", "feature_b", "firms", "covariance", "deviation_a", "deviation_b")
-        .withColumn(
-            "correlation", F.try_divide("covariance", F.col("deviation_a") * F.col("deviation_b"))
-        )
-        .drop("deviation_a", "deviation_b")
+    count, _, matrix = sample_covariance(logs, sorted(columns))
+    rows = []
+    for (i, one), (j, other) in combinations_with_replacement(enumerate(sorted(columns)), 2):
+        spread = math.sqrt(matrix[i, i] * matrix[j, j])
+        covariance = matrix[i, j] if count > 1 else None
+        rows.append((one, other, count, covariance, covariance / spread if spread else None))
+    return local_table(
+        firms.sparkSession,
+        rows,
+        "feature_a string, feature_b string, firms bigint, covariance double, correlation double",
     )
 
 
 def _distinct_rows(df: DataFrame) -> Column:
     return df.distinct().select(F.count("*")).scalar()
-
-
-def _row_per_column(df: DataFrame, figures: dict[str, list[Column]]) -> DataFrame:
-    """Run every column's aggregates in one scan and list them under ``column_name``."""
-    rows = [F.struct(F.lit(name).alias("column_name"), *own) for name, own in figures.items()]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -22,9 +22,6 @@ from firmrisk.operators.frames import local_table
 CELLS_PER_SCAN = 500_000
 MAX_HISTOGRAM_CELLS = 10_000_000
 
-# Sketches of this accuracy misplace a quantile by at most 0.025% of the rows.
-SKETCH_ACCURACY = 4000
-
 # The shift exceeds |ln(x)| for every double, which keeps the cells of the two signs apart.
 _LOG_SHIFT = 750
 _CELLS_PER_LOG = 128
@@ -134,7 +131,7 @@ def _values_in_cells(df: DataFrame, columns: Sequence[str], by: str) -> DataFram
     doubles = ", ".join(f"double({name})" for name in columns)
     stacked = df.selectExpr(f"{by} AS `group`", f"posexplode(array({doubles})) AS (`column`, value)")
     cell = F.signum("value") * (F.ln(F.abs("value")) + _LOG_SHIFT) * _CELLS_PER_LOG
-    return stacked.withColumn("cell", F.zeroifnull(cell.cast("int")))
+    return stacked.withColumn("cell", F.when(F.col("value") == 0, 0).otherwise(cell.cast("int")))
 
 
 def _cut(values: DataFrame, spans: Sequence[_Span]) -> DataFrame:

@@ -23,7 +23,7 @@ from firmrisk.operators.frames import Lookup, collect_bounded
 from firmrisk.schema import ENSEMBLE, ID, MODELS
 from firmrisk.session import materialize
 
-ROWS_PER_SLICE = 500_000
+ROWS_PER_SLICE = 25_000
 MAX_SLICES = 50_000
 DRAWS_PER_SLICE = 32
 
@@ -49,7 +49,8 @@ def rank_counts(
     """
     edges = _sampled_edges(df, columns)
     values = stack_slices(df.withColumns(dict(weights)), edges, [*keep, *by, *weights])
-    slice_key = [*by, "series", "slice"]
+    # The most varied key comes first, as Spark's sort looks at the others only to break its ties.
+    slice_key = ["slice", "series", *by]
 
     whole = Window.partitionBy(*by, "series")
     earlier = whole.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -89,13 +90,13 @@ def mid_ranks(
     """
     counts = rank_counts(scores, models, {"rows": F.lit(1)}, keep)
     rank = F.col("rows_below") + (F.col("rows_equal") + 1) / 2
-    value = F.col("value")
+    ranks = counts.select(*keep, "series", "value", "rows_total", rank.alias("rank"))
     columns = [F.max("rows_total").alias("rows")]
     for index, model in enumerate(models):
-        chosen = F.col("series") == index
-        columns.append(F.max(F.when(chosen, value)).alias(model))
-        columns.append(F.max(F.when(chosen, rank)).alias(f"{model}_rank"))
-    return counts.groupBy(*keep).agg(*columns)
+        columns.append(F.expr(f"max(value) FILTER (WHERE series = {index}) AS {model}"))
+        columns.append(F.expr(f"max(rank) FILTER (WHERE series = {index}) AS {model}_rank"))
+    # A row's ranks lie in different tasks, so there is nothing to gain by combining them early.
+    return ranks.repartition(*keep).groupBy(*keep).agg(*columns)
 
 
 def rank_sum(models: Iterable[str]) -> Column:

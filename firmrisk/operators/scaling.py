@@ -9,20 +9,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmrisk.functions.numeric import number_array, sql_double
+from firmrisk.functions.numeric import sql_double
 from firmrisk.operators.features import SEGMENT_FEATURES, segment_features
-from firmrisk.operators.frames import local_table
+from firmrisk.operators.frames import collect_bounded, local_table
 from firmrisk.operators.quantiles import (
-    SKETCH_ACCURACY,
     OrderStatistics,
     exact_quantiles,
     interpolate,
     order_statistics,
     quantile_ranks,
 )
+from firmrisk.operators.sketches import sketch_quantiles
 from firmrisk.schema import ID
 
 CAPS = (0.005, 0.995)
@@ -38,7 +38,8 @@ class Adjustment:
     centre: float = 0.0
     spread: float = 1.0
 
-    def __call__(self, name: str) -> Column:
+    def formula(self, name: str) -> str:
+        """The adjusted column as a SQL expression."""
         value = f"double({name})"
         if self.fill is not None:
             value = f"coalesce({value}, {sql_double(self.fill)})"
@@ -47,7 +48,7 @@ class Adjustment:
             value = f"if({value} IS NULL, NULL, least(greatest({value}, {low}), {high}))"
         if (self.centre, self.spread) != (0.0, 1.0):
             value = f"({value} - {sql_double(self.centre)}) / {sql_double(self.spread)}"
-        return F.expr(value)
+        return value
 
 
 Adjustments = Mapping[str, Adjustment]
@@ -55,7 +56,7 @@ Adjustments = Mapping[str, Adjustment]
 
 def adjust(df: DataFrame, adjustments: Adjustments) -> DataFrame:
     """Apply fitted adjustments in place; the columns become doubles."""
-    return df.withColumns({name: adjustment(name) for name, adjustment in adjustments.items()})
+    return df.withColumns({name: F.expr(own.formula(name)) for name, own in adjustments.items()})
 
 
 def fit_caps(df: DataFrame, columns: Sequence[str]) -> Adjustments:
@@ -115,24 +116,13 @@ def segment_matrix(firms: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
 def approx_scaling_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sketched caps and quartiles of each column, with exact counts and whether it gets clipped."""
     points = {"low_cap": CAPS[0], "q25": 0.25, "median": 0.5, "q75": 0.75, "high_cap": CAPS[1]}
-    probabilities = number_array(points.values())
-    values = df.selectExpr(*(f"double({name}) AS {name}" for name in columns))
-
-    def figures(name: str) -> Column:
-        return F.struct(
-            F.count(name).alias("n"),
-            F.count_if(F.isnull(name)).alias("missing"),
-            F.min(name).alias("low"),
-            F.max(name).alias("high"),
-            F.percentile_approx(name, probabilities, SKETCH_ACCURACY).alias("quantiles"),
-        )
-
-    found = dict(zip(columns, values.agg(*map(figures, columns)).first()))
+    sketched = sketch_quantiles(df, columns, list(points.values()))
+    found = {columns[f.series]: f for f in sorted(collect_bounded(sketched, len(columns), "columns"))}
     varied = {c: f.n > 0 and len({f.low, f.high, *f.quantiles}) > 2 for c, f in found.items()}
     # A rare third value can hide from the sketch; a second scan looks for it where that is possible.
     if doubtful := [c for c, f in found.items() if not varied[c] and f.low != f.high]:
         inner = [(F.col(c) > found[c].low) & (F.col(c) < found[c].high) for c in doubtful]
-        varied.update(zip(doubtful, values.agg(*map(F.bool_or, inner)).first()))
+        varied.update(zip(doubtful, df.agg(*map(F.bool_or, inner)).first()))
     rows = [
         (name, f.n, f.missing, varied[name], *(f.quantiles or [None] * len(points)))
         for name, f in found.items()

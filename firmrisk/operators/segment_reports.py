@@ -10,9 +10,10 @@ from firmrisk.functions.accounts import alert_number, ratio
 from firmrisk.functions.numeric import share_where
 from firmrisk.operators.features import MARGINS
 from firmrisk.operators.frames import collect_bounded, local_table
-from firmrisk.operators.quantiles import SKETCH_ACCURACY, group_medians
+from firmrisk.operators.quantiles import group_medians
 from firmrisk.operators.risk import MIN_SECTOR_FIRMS
 from firmrisk.operators.segments import MAX_SEGMENTS
+from firmrisk.operators.sketches import sketch_quantiles
 from firmrisk.schema import LABEL
 from firmrisk.session import materialize
 
@@ -35,16 +36,28 @@ def segment_profile(segmented: DataFrame) -> DataFrame:
         "alert_numeric": alert_number(),
     }
     medians = group_medians(segmented.withColumns(measures), "segment", list(measures))
-    return segmented.groupBy("segment").agg(*_size_and_rate()).join(medians, "segment", "left")
+    sizes = segmented.groupBy("segment").agg(
+        F.count("*").alias("firms"), share_where(LABEL).alias("distress_rate")
+    )
+    return sizes.join(medians, "segment", "left")
 
 
 def approx_segment_profile(segmented: DataFrame) -> DataFrame:
     """Each segment's size, distress rate and sketched medians of seven figures, from one scan."""
-    medians = [
-        F.percentile_approx(name, 0.5, SKETCH_ACCURACY).cast("double").alias(f"{name}_median")
-        for name in PROFILE_FIGURES
-    ]
-    return segmented.groupBy("segment").agg(*_size_and_rate(), *medians)
+    columns = [LABEL, *PROFILE_FIGURES]
+
+    def of(name: str, figure: Column) -> Column:
+        return F.max(F.when(F.col("series") == columns.index(name), figure))
+
+    return (
+        sketch_quantiles(segmented, columns, [0.5], by=["segment"])
+        .groupBy("segment")
+        .agg(
+            of(LABEL, F.col("n")).alias("firms"),
+            of(LABEL, F.try_divide("total", "n")).alias("distress_rate"),
+            *(of(name, F.get("quantiles", 0)).alias(f"{name}_median") for name in PROFILE_FIGURES),
+        )
+    )
 
 
 def sector_lift(segmented: DataFrame, top: int = 10, min_firms: int = MIN_SECTOR_FIRMS) -> DataFrame:
@@ -76,10 +89,6 @@ def sector_digest(segmented: DataFrame, top: int = 5, min_firms: int = MIN_SECTO
     )
 
 
-def _size_and_rate() -> list[Column]:
-    return [F.count("*").alias("firms"), share_where(LABEL).alias("distress_rate")]
-
-
 def _ranked_sectors(segmented: DataFrame, top: int, min_firms: int) -> DataFrame:
     cells = materialize(
         segmented.dropna(subset="sector")

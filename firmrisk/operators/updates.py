@@ -1,6 +1,6 @@
 """Restated accounts: which statement of a company counts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmrisk.schema import FIRM_COLUMNS, ID
@@ -16,43 +16,18 @@ def latest_statements(statements: DataFrame) -> DataFrame:
     The result is the same for repeated rows and for any split into loads, and each task reduces
     its own rows first, so a company that files very often adds no skew.
     """
-    return statements.groupBy(ID).agg(_latest(statements.drop(ID))).select(ID, "latest.*")
+    latest = F.max_by(F.struct(*statements.drop(ID).columns), F.struct(*VERSION))
+    return statements.groupBy(ID).agg(latest.alias("latest")).select(ID, "latest.*")
 
 
-def as_opening_rows(firms: DataFrame) -> DataFrame:
-    """The firm table as rows for :func:`merge_firm_rows`. Any filing is newer than these."""
-    return firms.select(
-        *FIRM_COLUMNS,
-        F.lit(None).cast("timestamp_ntz").alias("filed_at"),
-        F.lit(None).cast("bigint").alias("update_id"),
-        F.lit(True).alias("opening"),
-    )
+def apply_statements(firms: DataFrame, latest: DataFrame) -> DataFrame:
+    """The firms with :func:`latest_statements` in their place, the ``update_id`` and the ``action``.
 
-
-def as_filed_rows(updates: DataFrame) -> DataFrame:
-    """The winning updates of one load as rows for :func:`merge_firm_rows`."""
-    filed = updates.withColumn("filed_at", F.col("filed_at").cast("timestamp_ntz"))
-    return latest_statements(filed.select(*STATEMENT_COLUMNS)).withColumn("opening", F.lit(False))
-
-
-def merge_firm_rows(rows: DataFrame) -> DataFrame:
-    """Each company's latest row, remembering whether the opening table knew the company."""
-    return (
-        rows.groupBy(ID)
-        .agg(_latest(rows.drop(ID, "opening")), F.bool_or("opening").alias("opening"))
-        .select(ID, "latest.*", "opening")
-    )
-
-
-def with_action(merged: DataFrame) -> DataFrame:
-    """The merged firms with their winning ``update_id`` and whether they are kept, updated or new."""
-    action = (
-        F.when(F.isnull("update_id"), "kept")
-        .when(F.col("opening"), "updated")
-        .otherwise("inserted")
-    )
-    return merged.select(*FIRM_COLUMNS, "update_id", action.alias("action"))
-
-
-def _latest(payload: DataFrame) -> Column:
-    return F.max_by(F.struct(*payload.columns), F.struct(*VERSION)).alias("latest")
+    Both joins are on unique keys and need only the ids of one side. When few companies have filed,
+    Spark leaves the firm table where it lies.
+    """
+    kept = firms.join(latest, ID, "left_anti").select(*FIRM_COLUMNS, F.lit("kept").alias("action"))
+    known = firms.select(ID, F.lit("updated").alias("action"))
+    filed = latest.join(known, ID, "left").fillna({"action": "inserted"})
+    merged = filed.unionByName(kept, allowMissingColumns=True)
+    return merged.select(*FIRM_COLUMNS, "update_id", "action")

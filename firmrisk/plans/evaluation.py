@@ -46,7 +46,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ensemble's decision threshold under each of six policies."""
-    results = materialize(_ensemble_results(_ranked_panel(spark, data_dir)))
+    results = thresholds.policy_results(_ensemble_scores(spark, data_dir), [ENSEMBLE])
     output = scratch_folder(spark, "thresholds") / "thresholds.json"
     output.write_json(thresholds.ensemble_thresholds(results))
     return results.select("policy", "threshold")
@@ -55,14 +55,15 @@ def threshold_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write nine metrics for each model and the ensemble under each of six threshold policies."""
     results = thresholds.evaluate(materialize(_ranked_panel(spark, data_dir)), ALL_MODELS)
-    report = materialize(results.drop(*thresholds.COUNTS, "firms", "positives"))
-    scratch_folder(spark, "metrics").write_report(report.orderBy("model", "policy"))
+    report = results.drop(*thresholds.COUNTS, "firms", "positives")
+    scratch_folder(spark, "metrics").write_report(report)
     return report
 
 
 def best_policy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three threshold policies that give the rank ensemble its highest F1."""
-    return thresholds.best_policies(_ensemble_results(_ranked_panel(spark, data_dir)))
+    results = thresholds.policy_results(_ensemble_scores(spark, data_dir), [ENSEMBLE])
+    return thresholds.best_policies(results)
 
 
 def confusion_best_f1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +124,11 @@ def _scored_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(decisions.complete_scores(read_table(spark, data_dir, "score_events")))
 
 
-def _ensemble_results(ranked: DataFrame) -> DataFrame:
-    return thresholds.policy_results(ranked, [ENSEMBLE])
+def _ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_ranked_panel(spark, data_dir).select(ID, LABEL, ENSEMBLE))
 
 
 def _best_f1_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = materialize(_ranked_panel(spark, data_dir).select(ID, LABEL, ENSEMBLE))
-    chosen = thresholds.ensemble_thresholds(_ensemble_results(ranked))
-    return thresholds.true_vs_predicted(ranked, chosen["best_f1"])
+    scores = _ensemble_scores(spark, data_dir)
+    chosen = thresholds.ensemble_thresholds(thresholds.policy_results(scores, [ENSEMBLE]))
+    return thresholds.true_vs_predicted(scores, chosen["best_f1"])

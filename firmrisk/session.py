@@ -3,13 +3,10 @@
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
@@ -58,7 +55,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def run_together(
+def run_together[T](
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:
     """Run independent Spark actions concurrently and return their results in order."""

@@ -9,15 +9,16 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmrisk.session import scratch_root
+from firmrisk.session import run_together, scratch_root
 
 # RFC 4180 quoting, with the spaces around a value left alone.
 CSV_DIALECT = {
@@ -113,6 +114,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, scratch_root(spark)) / f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def write_reports(reports: Mapping[str, Callable[[], DataFrame]], folder: Location) -> None:
+    """Compute independent reports side by side, and write each as CSV under its name."""
+
+    def write(name: str) -> None:
+        (folder / name).write_csv(reports[name]())
+
+    run_together(folder.spark, [partial(write, name) for name in reports])
+
+
 @contextmanager
 def publish(folder: Location) -> Iterator[Location]:
     """Yield the folder's next edition, which replaces the current one if the block succeeds."""

@@ -99,10 +99,10 @@ def test_sketched_queries_agree_with_the_exact_ones(spark, data_dir):
         assert row[1:] == pytest.approx(figures[row.model][1:], abs=0.002)
 
 
-def test_metrics_of_a_known_confusion_table(spark):
-    counts = local_table(spark, [(786, 749, 719, 11_702)], "tp long, fp long, fn long, tn long")
+def test_metrics_of_a_known_confusion_table():
+    outcome = thresholds.Confusion(0.88, tp=786, fp=749, fn=719, tn=11_702)
     expected = [0.89481227, 0.73105166, 0.51710526, 0.51205212, 0.52225914, 0.45811761, 0.10998854]
-    assert thresholds.with_metrics(counts).first()[4:] == pytest.approx(expected, abs=1e-8)
+    assert outcome.metrics() == pytest.approx(expected, abs=1e-8)
 
 
 def test_a_score_on_a_grid_point_reaches_it_and_one_just_below_does_not(spark):

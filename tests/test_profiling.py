@@ -34,6 +34,13 @@ def test_sketched_distinct_counts_are_close(spark, data_dir):
         assert estimate == pytest.approx(exact[name].distinct_values, rel=0.05)
 
 
+def test_sketched_distinct_counts_of_many_values_ignore_the_row_order(spark):
+    table = spark.range(0, 200_000, 1, 1)
+    layouts = (table, table.repartition(5), table.orderBy("id", ascending=False))
+    (estimate,) = {profiling.approx_column_profile(rows).first().distinct_estimate for rows in layouts}
+    assert estimate == pytest.approx(200_000, rel=0.05)
+
+
 def test_summary_counts_repeats_with_nulls_as_equal(spark):
     twin = {"company_id": 1, "sector": None}
     summary = profiling.dataset_summary(firm_table(spark, twin, twin, {"company_id": 1}, {})).first()
@@ -44,6 +51,9 @@ def test_reports_on_no_firms(spark):
     nobody = firm_table(spark)
     assert profiling.dataset_summary(nobody).first() == (0, 15, 0, None, 0, 0, 0)
     assert {row[1:] for row in profiling.numeric_summary(nobody).collect()} == {(0, *[None] * 15)}
+    assert [row[1:] for row in profiling.approx_column_profile(nobody).collect()] == [(0, 0)] * 15
+    sketched = profiling.approx_numeric_quantiles(nobody).collect()
+    assert [row[1:] for row in sketched] == [(0, *[None] * 13)] * 9
     assert [row[2:] for row in risk.flag_risk(nobody).collect()] == [(0, None)] * 14
     assert [row[1:] for row in risk.loss_combination_risk(nobody).collect()] == [(0, 0, None)] * 4
     assert [row[2:] for row in profiling.feature_covariance(nobody).collect()] == [(0, None, None)] * 45
@@ -87,9 +97,8 @@ def test_model_features_of_an_empty_firm(spark):
 
 
 def test_zero_denominators_and_undefined_logarithms_are_null(spark):
-    firms = firm_table(
-        spark, {"sales_revenue": 0.0, "employees": 0}, {"sales_revenue": -10.0}, {"sales_revenue": -20.0}
-    )
+    dormant = {"sales_revenue": 0.0, "employees": 0}
+    firms = firm_table(spark, dormant, {"sales_revenue": -10.0}, {"sales_revenue": -20.0})
     derived = features.segment_features(firms)
     assert column(derived, "revenue_per_employee_log1p") == [None] * 3
     assert column(derived, "net_margin") == [None, -5.0, -2.5]

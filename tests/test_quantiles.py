@@ -7,7 +7,7 @@ import pytest
 from firmrisk.operators import quantiles, scaling
 from firmrisk.operators.features import SEGMENT_FEATURES
 from firmrisk.operators.frames import local_table
-from firmrisk.operators.profiling import QUANTILES
+from firmrisk.operators.profiling import QUANTILES, approx_numeric_quantiles
 from firmrisk.operators.segment_reports import PROFILE_FIGURES
 from firmrisk.plans import features, profiling, segments
 from firmrisk.sources.tables import read_table
@@ -35,7 +35,7 @@ def awkward():
             "one_hot_value": np.where(random.random(rows) < 0.4, 7.0, random.normal(7, 1e-3, rows)),
             "crowded": 1 + random.integers(0, 10**6, rows) * 2.0**-52,
             "all_scales": random.choice([-1, 1], rows) * 10 ** random.uniform(-300, 300, rows),
-            "zeros": random.choice([-0.0, 0.0, 5e-324], rows),
+            "zeros": random.choice([-0.0, 0.0, 5e-324, np.nan], rows),
             "gaps": np.where(random.random(rows) < 0.45, np.nan, random.exponential(size=rows)),
             "flag": (random.random(rows) < 0.001).astype(float),
         }
@@ -109,6 +109,12 @@ def test_sketched_summary_quantiles_keep_their_rank_error(spark, data_dir):
             assert_rank_is_close(values, row[name], probability)
 
 
+def test_merged_sketches_of_many_rows_keep_their_rank_error(spark):
+    row = approx_numeric_quantiles(spark.range(0, 2_000_000, 1, 12), ["id"]).first()
+    for name, probability in QUANTILES.items():
+        assert row[name] / row.n == pytest.approx(probability, abs=0.0005)
+
+
 def test_sketched_scaling_statistics_keep_their_rank_error(spark, data_dir):
     table = features.segment_features(spark, data_dir).toPandas()
     rows = features.approx_scaling_statistics(spark, data_dir).collect()

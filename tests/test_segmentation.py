@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from firmrisk.jobs import segmentation
-from firmrisk.operators import cluster_quality, embedding, kmeans, neighbours, segments
+from firmrisk.operators import cluster_quality, embedding, kmeans, neighbours, projection, segments
 from firmrisk.operators.features import SEGMENT_FEATURES
 from firmrisk.operators.segment_reports import sector_digest
 from firmrisk.plans import clustering
@@ -183,6 +183,21 @@ def test_principal_components_against_a_singular_value_decomposition(spark, data
     np.testing.assert_allclose(centroids[["pc1", "pc2"]], expected.groupby(saved).mean(), atol=1e-8)
 
 
+def test_chart_grid_is_a_histogram_of_the_coordinates(spark, data_dir):
+    points = clustering.pca_coordinates(spark, data_dir).toPandas()
+    expected, *edges = np.histogram2d(points.pc1, points.pc2, bins=200)
+    grid = clustering.segment_chart_grid(spark, data_dir).toPandas()
+    actual, *_ = np.histogram2d(grid.x, grid.y, bins=edges, weights=grid.firms)
+    np.testing.assert_array_equal(actual, expected)
+    assert grid.distressed.sum() == points.distress.sum()
+
+
+def test_chart_grid_of_a_single_point(spark):
+    table = pd.DataFrame({"segment": ["A", "A", None], "distress": True, "u": 2.0, "v": -1.0})
+    grid = projection.chart_grid(from_pandas(spark, table), "u", "v").orderBy("firms")
+    assert grid.collect() == [(None, 2.0, -1.0, 1, 1), ("A", 2.0, -1.0, 2, 2)]
+
+
 def test_nearly_all_true_neighbours_are_found(spark, data_dir, matrix):
     pairs = clustering.financial_neighbours(spark, data_dir).toPandas()
     pairs = pairs.sort_values(["company_id", "position"])
