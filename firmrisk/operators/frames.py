@@ -81,10 +81,10 @@ class Lookup:
     each key salted so that no single task gets all rows of a frequent value.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES):
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = table
         self.keys = tuple(keys)
-        self.broadcast = _byte_size(table) <= max_bytes
+        self.broadcast = _byte_size(table) <= BROADCAST_BYTES
 
     def attach(
         self, rows: DataFrame, keys: Sequence[ColumnOrName], values: Mapping[str, str]

@@ -168,13 +168,12 @@ def stack_slices(df: DataFrame, edges: Edges, keep: Sequence[str]) -> DataFrame:
 def _with_slices(df: DataFrame, edges: Edges) -> tuple[DataFrame, list[str]]:
     """Add each column's slice number, by binary search; also return the new columns' names."""
     slices = [f"_slice_{index}" for index in range(len(edges))]
-    bucketizer = Bucketizer(
-        splitsArray=[[-np.inf, *inner, np.inf] for inner in edges.values()],
-        inputCols=list(edges),
-        outputCols=slices,
-    )
     # Adding zero makes doubles, and turns -0.0, which the search would put below 0.0, into 0.0.
-    return bucketizer.transform(df.withColumns({c: F.col(c) + 0.0 for c in edges})), slices
+    sliced = df.withColumns({name: F.col(name) + 0.0 for name in edges})
+    for (name, inner), output in zip(edges.items(), slices):
+        search = Bucketizer(splits=[-np.inf, *inner, np.inf], inputCol=name, outputCol=output)
+        sliced = search.transform(sliced)
+    return sliced, slices
 
 
 def _sampled_edges(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from firmrisk.operators import frames
 from firmrisk.plans import (
     evaluation,
     evaluation_sql,
@@ -18,7 +19,8 @@ from firmrisk.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.awkward_tables import write_awkward_tables
+from tests.support import assert_matches_sql, many_partitions
 
 STATEMENTS = {
     ingest.load_training_file: ingest_sql.VALID_LINES,
@@ -87,3 +89,15 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(small_data_dir, tmp_path_factory):
+    return write_awkward_tables(small_data_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_awkward_rows_under_the_plans_of_a_large_table(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    with many_partitions(spark):
+        assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)

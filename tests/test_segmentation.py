@@ -113,6 +113,24 @@ def test_silhouette_against_all_pairs(spark, data_dir, monkeypatch, sample, tole
     assert report == (len(firms), 5, pytest.approx(expected, abs=tolerance))
 
 
+def test_several_partitions_are_scored_at_once(spark):
+    random = np.random.default_rng(4)
+    table = pd.DataFrame(random.normal(size=(400, 3)), columns=list("abc"))
+    points = table.to_numpy()
+    labels = {"halves": (table.a > 0).astype(int), "bands": np.digitize(table.b, [-2, 0, 1])}
+    labelled = from_pandas(spark, table.assign(**labels).reset_index(names="company_id"))
+    rows = cluster_quality.selection_table(labelled, list("abc"), list(labels)).collect()
+    for row, own in zip(rows, labels.values(), strict=True):
+        means = table.groupby(own).mean().to_numpy()
+        gaps = pd.Series(np.linalg.norm(points - means[own], axis=1))
+        radii, apart = gaps.groupby(own).mean().to_numpy(), distances(means, means)
+        np.fill_diagonal(apart, np.inf)
+        assert row.within_ss == pytest.approx((gaps**2).sum())
+        assert row.davies_bouldin == pytest.approx(((radii[:, None] + radii) / apart).max(1).mean())
+        assert row.silhouette == pytest.approx(exact_silhouette(points, own))
+        assert (row.size_min, row.size_max) == (np.bincount(own).min(), np.bincount(own).max())
+
+
 def test_every_number_of_segments_is_as_good_as_many_random_starts(spark, data_dir, matrix):
     points = matrix.to_numpy()
     rows = clustering.kmeans_k_selection(spark, data_dir).orderBy("k").collect()
