@@ -12,6 +12,7 @@ from firmrisk.jobs.profile import write_profile
 from firmrisk.jobs.scoring import score_batch
 from firmrisk.jobs.segmentation import run_segmentation
 from firmrisk.models.learners import TrainingOptions
+from firmrisk.models.training import run_fits
 from firmrisk.operators.geography import place_lookup
 from firmrisk.operators.thresholds import COUNTS
 from firmrisk.schema import ENSEMBLE
@@ -51,16 +52,17 @@ def run_training(
     provinces = cached_province_lookup(inputs.register, output / "province_lookup")
 
     log.info("Profiling the firms")
-    if repeats := write_profile(firms, output / "profile").first()["duplicate_ids"]:
+    summary = write_profile(firms, output / "profile").first()
+    if repeats := summary.duplicate_ids:
         raise ValueError(f"Training needs one row per company, but {repeats} rows repeat an id")
 
-    log.info("Segmenting the firms")
-    places = place_lookup(provinces, inputs.province_fixes)
-    run_segmentation(firms, places, output / "segments", neighbour_map)
-
-    log.info("Cross-validating in %d folds and fitting the final models", options.folds)
-    model_folder = model_folder or output / "models"
-    bundle, validation = train_bundle(firms, options, output / "validation", model_folder)
+    log.info("Segmenting the firms, cross-validating and fitting the final models")
+    places, models = place_lookup(provinces, inputs.province_fixes), model_folder or output / "models"
+    fits = [
+        lambda: run_segmentation(firms, places, output / "segments", neighbour_map),
+        lambda: train_bundle(firms, options, output / "validation", models),
+    ]
+    _, (bundle, validation) = run_fits(output.spark, fits, summary.firms)
     with publish(output / "importance") as edition:
         (edition / "features").write_report(bundle.fitted.feature_importance())
 

@@ -1,8 +1,10 @@
 """The Spark session, its shared scratch folder, and running independent jobs side by side."""
 
+import posixpath
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +42,15 @@ def scratch_root(spark: SparkSession) -> str:
 
     Only a local session may do without the setting, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if shared:
+        if current is None or posixpath.normpath(urlparse(shared).path or "/") not in current:
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="firmrisk-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="firmrisk-"))
     return context.getCheckpointDir()
 
 

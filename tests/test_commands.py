@@ -1,6 +1,8 @@
 """The commands from end to end: files in, published results out."""
 
 import json
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -110,8 +112,10 @@ def test_the_manifest_lists_the_saved_models(spark, study):
         assert (newest(study / "out/models") / entry.file).is_dir()
 
 
-def test_the_loaded_bundle_scores_like_the_fitted_one(study, batch_scores, tmp_path):
-    run("score", study / "new.csv", "--models", study / "out/models", "--output", tmp_path)
+def test_a_new_process_scores_like_the_one_that_trained(study, batch_scores, tmp_path):
+    arguments = ["score", study / "new.csv", "--models", study / "out/models", "--output", tmp_path]
+    command = [sys.executable, "-m", "firmrisk", *arguments]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
     again = pd.read_parquet(newest(tmp_path / "scoring") / "scores").sort_values(ROW_NO)
     np.testing.assert_allclose(again, batch_scores, rtol=0, atol=1e-12)
 
