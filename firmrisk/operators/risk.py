@@ -90,9 +90,9 @@ def _risk_by_flag(firms: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
             sizes[name, row[name]] += row["firms"]
             distressed[name, row[name]] += row["distressed"]
     groups = [(name, value) for name in flags for value in (False, True)]
-    counts = local_table(
+    rates = {group: distressed[group] / size for group, size in sizes.items()}
+    return local_table(
         firms.sparkSession,
-        [(*group, sizes[group], distressed[group]) for group in groups],
-        "flag string, flag_value boolean, firms bigint, distressed bigint",
+        [(*group, sizes[group], rates.get(group)) for group in groups],
+        "flag string, flag_value boolean, firms bigint, distress_rate double",
     )
-    return with_distress_rate(counts).drop("distressed")

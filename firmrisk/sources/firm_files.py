@@ -6,19 +6,20 @@ Files of doubtful quality are read as raw lines, for :mod:`firmrisk.operators.va
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from firmrisk.functions.text import label_value
 from firmrisk.operators.frames import numbered
-from firmrisk.schema import FIRM_COLUMNS, FIRM_SCHEMA, HEADER_TITLES, ID, LABEL, ROW_NO
+from firmrisk.schema import AMOUNTS, FIRM_COLUMNS, HEADER_TITLES, ID, LABEL, ROW_NO
 from firmrisk.sources.storage import CSV_DIALECT, Location
 from firmrisk.sources.tables import MAX_BYTES_PER_BATCH, clean_amounts
 
 SCORING_COLUMNS = tuple(name for name in FIRM_COLUMNS if name != LABEL)
 
-_TYPES = {ROW_NO: LongType(), **{field.name: field.dataType for field in FIRM_SCHEMA}}
+# The columns that the CSV reader types itself; the others are read as text.
+_TYPES = {ROW_NO: LongType(), ID: LongType(), **dict.fromkeys(AMOUNTS, DoubleType())}
 _STRICT_CSV = {**CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
 _NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
@@ -29,8 +30,7 @@ def read_training_file(source: Location, multiline: bool = False) -> DataFrame:
     ``multiline`` allows line breaks inside quoted values, at the price of one task per file.
     """
     firms = _read_firms(source, FIRM_COLUMNS, multiline)
-    complaint = F.format_string("Firm %s has the label '%s', not TRUE or FALSE", ID, LABEL)
-    label = F.coalesce(label_value(LABEL), F.raise_error(complaint))
+    label = F.coalesce(label_value(LABEL), _complaint(LABEL, "TRUE or FALSE"))
     return firms.withColumn(LABEL, label).select(*FIRM_COLUMNS)
 
 
@@ -54,8 +54,7 @@ def stream_scoring_files(folder: Location, multiline: bool = False) -> DataFrame
     titles = _titles(folder, SCORING_COLUMNS, multiline)
     reader = folder.spark.readStream.options(**_STRICT_CSV, **_NON_FINITE, multiLine=multiline)
     reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    batch = reader.schema(_file_schema(titles)).csv(folder.path)
-    return clean_amounts(batch.toDF(*map(_column_name, titles)))
+    return _typed(reader.schema(_file_schema(titles)).csv(folder.path))
 
 
 def read_lines(source: Location) -> DataFrame:
@@ -74,8 +73,21 @@ def stream_lines(folder: Location) -> DataFrame:
 def _read_firms(source: Location, required: Sequence[str], multiline: bool) -> DataFrame:
     titles = _titles(source, required, multiline)
     reader = source.spark.read.options(**_STRICT_CSV, **_NON_FINITE, multiLine=multiline)
-    firms = reader.schema(_file_schema(titles)).csv(source.path)
-    return clean_amounts(firms.toDF(*map(_column_name, titles)))
+    return _typed(reader.schema(_file_schema(titles)).csv(source.path))
+
+
+def _typed(delivered: DataFrame) -> DataFrame:
+    """Name and type the columns. Exports write an integer as ``12.0`` once its column has gaps."""
+    firms = clean_amounts(delivered.toDF(*map(_column_name, delivered.columns)))
+    for name in ("employees", "ateco"):
+        value = F.regexp_replace(name, r"\.0* *$", "").try_cast("bigint")
+        checked = F.coalesce(value, _complaint(name, "a whole number"))
+        firms = firms.withColumn(name, F.when(F.isnotnull(name), checked))
+    return firms
+
+
+def _complaint(name: str, expected: str) -> Column:
+    return F.raise_error(F.format_string(f"Firm %s has {name} '%s', not {expected}", ID, name))
 
 
 def _titles(source: Location, required: Sequence[str], multiline: bool) -> list[str]:
@@ -92,9 +104,8 @@ def _column_name(title: str) -> str:
 
 
 def _file_schema(titles: Sequence[str]) -> StructType:
-    types = {**_TYPES, LABEL: StringType()}
     return StructType(
-        [StructField(title, types.get(_column_name(title), StringType())) for title in titles]
+        [StructField(title, _TYPES.get(_column_name(title), StringType())) for title in titles]
     )
 
 

@@ -83,8 +83,8 @@ class Location:
         self.write_bytes(b"")
 
     def write_csv(self, df: DataFrame) -> None:
-        """Write a new folder of CSV files with headers."""
-        df.write.options(**CSV_DIALECT).csv(self.path)
+        """Write a new folder of CSV files with headers; a table of local rows makes one file."""
+        (df.coalesce(1) if df.isLocal() else df).write.options(**CSV_DIALECT).csv(self.path)
 
     def write_report(self, df: DataFrame) -> None:
         """Like :meth:`write_csv`, but as a single file, for a result of a fixed, small size."""

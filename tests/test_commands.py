@@ -55,9 +55,14 @@ def study(spark, small_data_dir, tmp_path_factory):
     batch.rename(columns=TITLES).to_csv(root / "new.csv", index=False)
     towns = table("municipalities").sort_values("line_no").rename(columns=REGISTER_TITLES)
     towns.to_csv(root / "towns.csv", sep=";", encoding="cp1252", index=False)
+
+    # A first run stops at repeated ids. The second has no register, and so needs its cached lookup.
+    table("firms").iloc[[0, 0]].to_csv(root / "repeats.csv", index=False)
+    with pytest.raises(ValueError, match="one row per company"):
+        run("train", root / "repeats.csv", "--output", root / "out", "--register", root / "towns.csv")
     run(
         *("train", root / "train.csv", "--output", root / "out", "--score", root / "new.csv"),
-        *("--register", root / "towns.csv", "--folds", 3, "--max-trees", 4, "--neighbour-map"),
+        *("--folds", 3, "--max-trees", 4, "--neighbour-map"),
     )
     return root
 

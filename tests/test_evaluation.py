@@ -5,6 +5,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from firmrisk.operators import decisions, metrics, ranking, thresholds
 from firmrisk.operators.frames import local_table
@@ -46,6 +47,15 @@ def test_ranks_of_awkward_scores_over_many_partitions(spark, awkward):
     np.testing.assert_array_equal(ranks[[f"{model}_rank" for model in MODELS]], awkward[0].rank())
 
 
+def test_a_score_that_all_firms_share_is_ranked_in_many_tasks(spark):
+    table = score_table(spark, [0.5] * 800, [0] * 800)
+    with many_partitions(spark):
+        counts = ranking.rank_counts(table, FIRST, {"rows": F.lit(1)})
+        tasks = counts.withColumn("task", F.spark_partition_id()).toPandas()
+    assert set(tasks.rows_equal) == {800}
+    assert tasks.task.value_counts().max() < 200
+
+
 def test_a_batch_of_one_ranks_highest(spark):
     assert column(ranking.with_rank_ensemble(score_table(spark, [0.01], [0])), ENSEMBLE) == [1.0]
 
