@@ -68,7 +68,13 @@ def rank_counts(
         values = values.join(F.broadcast(slices), slice_key, "left")
 
     tied = F.col("tied")
-    within = Window.partitionBy(*slice_key, F.when(tied, F.xxhash64(*keep))).orderBy("value")
+    # Sorting by the value alone is a cheap radix sort, which leaves the window's own little to do.
+    values = (
+        values.withColumn("salt", F.when(tied, F.xxhash64(*keep)))
+        .repartition(*slice_key, "salt")
+        .sortWithinPartitions("value")
+    )
+    within = Window.partitionBy(*slice_key, "salt").orderBy("value")
     counts = []
     for name in weights:
         up_to = F.sum(name).over(within.rangeBetween(Window.unboundedPreceding, 0))
