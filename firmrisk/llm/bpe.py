@@ -23,10 +23,11 @@ from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -38,7 +39,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 32 * 2**20
 POSITIONS_PER_BLOCK = 3_000_000
-IDS_PER_SLICE = 100_000
 
 ship_with_tasks(__name__)
 
@@ -62,10 +62,10 @@ class Tokenizer:
             raise ValueError(f"{path} does not rank all 256 single bytes")
         return cls(ranks)
 
-    def token_table(self, spark: SparkSession) -> DataFrame:
+    def token_table(self) -> pa.RecordBatch:
         """One row per token: its ``id`` and its bytes as ``token``."""
         ids = pa.array(self.ranks.values(), pa.int32())
-        return spark.createDataFrame(pa.table({"id": ids, "token": list(self.ranks)}))
+        return pa.record_batch({"id": ids, "token": list(self.ranks)})
 
 
 def encode(
@@ -111,19 +111,16 @@ def encode(
 def decode(encoded: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = (DOC_ID,)) -> DataFrame:
     """Turn each row's ``ids`` back into bytes, ``decoded``, by a join with the token table.
 
-    Null or empty ids give no bytes, and an id that is null or unknown gives U+FFFD. The token table
-    is broadcast, so a row's tokens stay together and in order and nothing is shuffled.
+    Null or empty ids give no bytes, and an id that is null or unknown gives U+FFFD. It is a broadcast
+    hash join on whole columns of ids: a Spark row per token would cost as much as all the encoding.
     """
-    slices = encoded.select(
-        F.struct(*keep).alias("row"), F.posexplode(_id_slices(F.col("ids"))).alias("slice", "ids")
+    table = encoded.sparkSession.sparkContext.broadcast(tokenizer.token_table())
+    rows = encoded.select(F.struct(*keep).alias("row"), F.coalesce("ids", F.array()).alias("ids"))
+    decoded = rows.mapInArrow(
+        lambda batches: (_join_tokens(batch, table.value) for batch in sliced(batches, 1000)),
+        StructType([rows.schema["row"]]).add("decoded", "binary"),
     )
-    ids = slices.select("row", "slice", F.posexplode_outer("ids").alias("position", "id"))
-    unknown = F.when(F.isnull("position"), F.lit(b"")).otherwise(F.lit("�".encode()))
-    tokens = ids.join(F.broadcast(tokenizer.token_table(encoded.sparkSession)), "id", "left").select(
-        F.when(F.col("slice") + F.zeroifnull("position") == 0, F.col("row")).alias("row"),
-        F.coalesce("token", unknown).alias("decoded"),
-    )
-    return tokens.mapInArrow(_concatenate_tokens, tokens.schema).select("row.*", "decoded")
+    return decoded.select("row.*", "decoded")
 
 
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -255,30 +252,15 @@ def _reassemble(layout: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.Table.from_batches(table.to_batches(500))
 
 
-def _id_slices(ids: Column) -> Column:
-    """The ids in one or more slices, as Spark holds all rows that it explodes from one at once."""
-    starts = F.sequence(F.lit(1), F.size(ids), F.lit(IDS_PER_SLICE))
-    slices = F.transform(starts, lambda start: F.slice(ids, start, IDS_PER_SLICE))
-    return F.when(F.size(ids) > IDS_PER_SLICE, slices).otherwise(F.array(ids))
-
-
-def _concatenate_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the tokens from each one that carries a ``row`` up to the next, across batches."""
-    rows: list[pa.Array] = []
-    texts: list[bytearray] = []
-    for batch in batches:
-        tokens, firsts = batch["decoded"], np.flatnonzero(batch["row"].is_valid())
-        _, offsets, data = tokens.buffers()
-        cuts = np.frombuffer(offsets, np.int32)[tokens.offset :][[0, *firsts, len(tokens)]].tolist()
-        if texts:
-            texts[-1].extend(data[cuts[0] : cuts[1]])
-        if len(firsts):
-            texts += [bytearray(data[start:end]) for start, end in pairwise(cuts[1:])]
-            begun = pa.concat_arrays([*rows, batch["row"].take(firsts)])
-            yield pa.record_batch({"row": begun[:-1], "decoded": pa.array(texts[:-1], pa.binary())})
-            rows, texts = [begun[-1:]], texts[-1:]
-    if texts:
-        yield pa.record_batch({"row": rows[0], "decoded": pa.array(texts, pa.binary())})
+def _join_tokens(batch: pa.RecordBatch, table: pa.RecordBatch) -> pa.RecordBatch:
+    """Left-join a batch's ids to the token table, and cut the tokens' bytes at the rows' borders."""
+    matches = pc.index_in(batch["ids"].flatten(), table["id"])
+    tokens = table["token"].take(matches).fill_null("�".encode())
+    token_ends = np.append(0, np.cumsum(pc.binary_length(tokens)))
+    offsets = token_ends[np.append(0, np.cumsum(batch["ids"].value_lengths()))].astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), tokens.buffers()[2]]
+    decoded = pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers)
+    return pa.record_batch({"row": batch["row"], "decoded": decoded})
 
 
 def _pack(numbers: Sequence[int]) -> bytes:
