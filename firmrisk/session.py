@@ -10,31 +10,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
+# The JVM never compiles a method of over 8,000 bytes. With that limit Spark splits the code that it
+# generates for wide rows of features, which then runs several times faster.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def get_session(app_name: str = "firmrisk") -> SparkSession:
     """Start or join a session; master, memory and partition counts come from ``spark-submit``."""
-    spark = SparkSession.getActiveSession() or (
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=WIDE_ROW_SETTINGS)
         .getOrCreate()
     )
-    return tuned(spark)
-
-
-def tuned(spark: SparkSession) -> SparkSession:
-    """The session, ready for wide rows of features unless its owner has chosen otherwise.
-
-    The JVM never compiles a method of over 8,000 bytes. With that limit Spark splits the code that
-    it generates for such rows, which then runs several times faster.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, 8000)
-    return spark
 
 
 def scratch_root(spark: SparkSession) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmrisk.operators.frames import local_table
 from firmrisk.schema import FIRM_COLUMNS, FIRM_SCHEMA, MODELS
+from firmrisk.session import WIDE_ROW_SETTINGS
 from firmrisk.sources.tables import clean_amounts
 
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
@@ -49,6 +50,7 @@ def local_session(scratch: Path) -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .config(map=WIDE_ROW_SETTINGS)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("OFF")
