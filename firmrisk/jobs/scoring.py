@@ -1,35 +1,55 @@
 """Score a file of firms with a saved bundle, and write decision files."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmrisk.models.bundle import Bundle
 from firmrisk.operators.decisions import DEFAULT_POLICY, STORED_THRESHOLDS, decide
 from firmrisk.operators.ranking import with_rank_ensemble
 from firmrisk.schema import ID, ROW_NO
-from firmrisk.session import materialize
-from firmrisk.sources.firm_files import read_scoring_file
-from firmrisk.sources.storage import Location, publish, write_reports
+from firmrisk.session import materialize, run_together
+from firmrisk.sources.firm_files import numbered_in_file_order, read_scoring_file
+from firmrisk.sources.storage import LATEST, Location, hand_over, publish, write_reports
 
 # Each decision file with its policy. The fixed 0.50 is reported in training but never acted on.
 DECISION_FILES = {**{policy: policy for policy in STORED_THRESHOLDS}, "default": DEFAULT_POLICY}
 
 
 def write_decisions(ranked: DataFrame, thresholds: Mapping[str, float], output: Location) -> DataFrame:
-    """Publish a batch's ``scores`` and a CSV of decisions per policy; return the stored scores."""
+    """Publish a batch's ``scores``, hand its CSV files over, and return the stored scores.
+
+    ``output/latest`` then holds ``probabilities`` and ``decisions/<policy>`` of this batch alone. Read
+    in name order, their parts follow ``row_no``, or the company id if the batch has no such column.
+    """
     with publish(output) as edition:
         scores = (edition / "scores").write_parquet(ranked)
+        ordered = materialize(scores.orderBy(ROW_NO if ROW_NO in scores.columns else ID))
 
         def decisions(policy: str) -> DataFrame:
-            return decide(scores, thresholds[policy]).select(ID, "pred_class")
+            return decide(ordered, thresholds[policy]).select(ID, "pred_class")
 
-        files = {name: partial(decisions, policy) for name, policy in DECISION_FILES.items()}
-        write_reports(files, edition / "decisions")
+        files = {f"decisions/{name}": partial(decisions, own) for name, own in DECISION_FILES.items()}
+        write_reports({**files, "probabilities": lambda: ordered.drop(ROW_NO)}, edition / LATEST)
+        hand_over(edition, output)
     return scores
 
 
+def read_decisions(output: Location) -> DataFrame:
+    """The decision files as any CSV reader finds them: ``policy``, ``position`` from 1 and the line."""
+
+    def read(policy: str) -> DataFrame:
+        path = (output / LATEST / "decisions" / policy).require().path
+        lines = output.spark.read.csv(path, f"{ID} bigint, pred_class string", header=True)
+        placed = numbered_in_file_order(lines, "position")
+        return placed.select(F.lit(policy).alias("policy"), "position", *lines.columns)
+
+    files = run_together(output.spark, [partial(read, policy) for policy in DECISION_FILES])
+    return reduce(DataFrame.union, files)
+
+
 def score_batch(bundle: Bundle, batch: DataFrame, output: Location) -> DataFrame:
     """Score a batch, rank it within itself and publish the decisions; return the default ones.
 

@@ -8,20 +8,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from firmrisk.functions.text import label_value
+from firmrisk.functions.text import decimal_value, label_value
 from firmrisk.operators.frames import numbered
 from firmrisk.schema import AMOUNTS, FIRM_COLUMNS, HEADER_TITLES, ID, LABEL, ROW_NO
 from firmrisk.sources.storage import CSV_DIALECT, Location
-from firmrisk.sources.tables import MAX_BYTES_PER_BATCH, clean_amounts
+from firmrisk.sources.tables import MAX_BYTES_PER_BATCH
 
 SCORING_COLUMNS = tuple(name for name in FIRM_COLUMNS if name != LABEL)
 
-# The columns that the CSV reader types itself; the others are read as text.
-_TYPES = {ROW_NO: LongType(), ID: LongType(), **dict.fromkeys(AMOUNTS, DoubleType())}
 _STRICT_CSV = {**CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
-_NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+_NON_FINITE = r"(?i)\A *+[+-]?(?:nan|inf|infinity) *+\z"
 
 
 def read_training_file(source: Location, multiline: bool = False) -> DataFrame:
@@ -42,7 +40,7 @@ def read_scoring_file(source: Location, multiline: bool = False) -> DataFrame:
     """
     batch = _read_firms(source, SCORING_COLUMNS, multiline)
     if ROW_NO not in batch.columns:
-        batch = _numbered_in_file_order(batch, ROW_NO)
+        batch = numbered_in_file_order(batch, ROW_NO)
     return batch.select(ROW_NO, *SCORING_COLUMNS)
 
 
@@ -52,7 +50,7 @@ def stream_scoring_files(folder: Location, multiline: bool = False) -> DataFrame
     The folder must hold a file already, and all later ones must have the same header.
     """
     titles = _titles(folder, SCORING_COLUMNS, multiline)
-    reader = folder.spark.readStream.options(**_STRICT_CSV, **_NON_FINITE, multiLine=multiline)
+    reader = folder.spark.readStream.options(**_STRICT_CSV, multiLine=multiline)
     reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return _typed(reader.schema(_file_schema(titles)).csv(folder.path))
 
@@ -61,7 +59,7 @@ def read_lines(source: Location) -> DataFrame:
     """The raw lines of a text file or folder: ``line_id``, ``file_name`` and ``line``."""
     lines = source.spark.read.text(source.require().path)
     lines = lines.select("_metadata.file_name", F.col("value").alias("line"))
-    return _numbered_in_file_order(lines, "line_id").select("line_id", "file_name", "line")
+    return numbered_in_file_order(lines, "line_id").select("line_id", "file_name", "line")
 
 
 def stream_lines(folder: Location) -> DataFrame:
@@ -72,18 +70,26 @@ def stream_lines(folder: Location) -> DataFrame:
 
 def _read_firms(source: Location, required: Sequence[str], multiline: bool) -> DataFrame:
     titles = _titles(source, required, multiline)
-    reader = source.spark.read.options(**_STRICT_CSV, **_NON_FINITE, multiLine=multiline)
+    reader = source.spark.read.options(**_STRICT_CSV, multiLine=multiline)
     return _typed(reader.schema(_file_schema(titles)).csv(source.path))
 
 
 def _typed(delivered: DataFrame) -> DataFrame:
-    """Name and type the columns. Exports write an integer as ``12.0`` once its column has gaps."""
-    firms = clean_amounts(delivered.toDF(*map(_column_name, delivered.columns)))
-    for name in ("employees", "ateco"):
+    """Name the text columns and parse their numbers, as Spark's own parser would take ``3.5f``.
+
+    Ids must be filled. NaN and infinite amounts are null. Exports write an integer as ``12.0`` once
+    its column has gaps.
+    """
+    firms = delivered.toDF(*map(_column_name, delivered.columns))
+    parsed = {}
+    for name in {ROW_NO, ID, "employees", "ateco"}.intersection(firms.columns):
         value = F.regexp_replace(name, r"\.0* *$", "").try_cast("bigint")
         checked = F.coalesce(value, _complaint(name, "a whole number"))
-        firms = firms.withColumn(name, F.when(F.isnotnull(name), checked))
-    return firms
+        parsed[name] = checked if name in (ROW_NO, ID) else F.when(F.isnotnull(name), checked)
+    for name in AMOUNTS:
+        refusal = F.when(~F.col(name).rlike(_NON_FINITE), _complaint(name, "an amount"))
+        parsed[name] = F.coalesce(decimal_value(name), refusal)
+    return firms.withColumns(parsed)
 
 
 def _complaint(name: str, expected: str) -> Column:
@@ -104,12 +110,11 @@ def _column_name(title: str) -> str:
 
 
 def _file_schema(titles: Sequence[str]) -> StructType:
-    return StructType(
-        [StructField(title, _TYPES.get(_column_name(title), StringType())) for title in titles]
-    )
+    return StructType([StructField(title, StringType()) for title in titles])
 
 
-def _numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
+def numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan from 1, by file name and then by their place in the file."""
     place = {
         "_file": F.input_file_name(),
         "_block": F.input_file_block_start(),

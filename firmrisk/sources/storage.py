@@ -30,6 +30,8 @@ CSV_DIALECT = {
 # With a null marker that never occurs, a quoted empty field stays text and only a bare one is null.
 KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 
+LATEST = "latest"
+
 _EDITION = re.compile(r"edition-(\d+)")
 _COMPLETE = "_COMPLETE"
 
@@ -100,6 +102,19 @@ class Location:
         df.write.parquet(self.path, partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(self.path)
 
+    def write_table(self, df: DataFrame, csv: bool = False) -> DataFrame:
+        """Write a new table as Parquet or as CSV, and return it as stored."""
+        if not csv:
+            return self.write_parquet(df)
+        self.write_csv(df)
+        return self.read_csv(df.schema)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a name that is still free."""
+        file_system, path = self._hadoop()
+        if target.exists() or not file_system.rename(path, target._hadoop()[1]):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
     def read_parquet(self) -> DataFrame:
         """Read a Parquet table."""
         return self.spark.read.parquet(self.require().path)
@@ -131,6 +146,16 @@ def publish(folder: Location) -> Iterator[Location]:
     (edition / _COMPLETE).mark()
 
 
+def hand_over(edition: Location, folder: Location) -> None:
+    """Move an edition's ``latest`` folder up, where readers without the library find it by name.
+
+    What lay there before is kept within this edition, as ``superseded``.
+    """
+    if (folder / LATEST).exists():
+        (folder / LATEST).move_to(edition / "superseded")
+    (edition / LATEST).move_to(folder / LATEST)
+
+
 def current_edition(folder: Location) -> Location | None:
     """The newest edition that was published completely, if there is one."""
     for number in sorted(_edition_numbers(folder), reverse=True):
