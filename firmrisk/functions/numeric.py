@@ -63,3 +63,9 @@ def sql_double(value: float) -> str:
 def number_array(values: Iterable[float], element_type: str = "double") -> Column:
     """A constant array, sent to the JVM as one string rather than as one call per element."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+
+
+def among(name: str, integers: Iterable[int]) -> Column:
+    """Whether a column has one of these values, as a filter that a Parquet scan can use."""
+    listed = ", ".join(f"{value:d}" for value in integers)
+    return F.expr(f"{name} IN ({listed})") if listed else F.lit(False)

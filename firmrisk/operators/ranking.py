@@ -24,13 +24,15 @@ from firmrisk.schema import ENSEMBLE, ID, MODELS
 from firmrisk.session import materialize
 
 ROWS_PER_SLICE = 25_000
-MAX_SLICES = 50_000
-DRAWS_PER_SLICE = 32
+MAX_SLICES = 20_000
+DRAWS_PER_SLICE = 16
 
 # Sketched cut points leave at most 1/500 + 2 * 0.0002 of the rows between two of them.
 SKETCH_SLICES = 500
 SKETCH_ERROR = 0.0002
 
+_LOWEST = float(np.finfo(float).min)
+
 Edges = Mapping[str, Sequence[float]]
 
 
@@ -47,7 +49,7 @@ def rank_counts(
     for each weight ``w`` the row's own ``w``, ``w_below``, ``w_equal`` and ``w_total``. Sums run
     within the groups of ``by``. The ``keep`` columns should tell rows apart, as they spread ties.
     """
-    edges = _sampled_edges(df, columns)
+    edges = {name: _edges_around(cuts) for name, cuts in sampled_cuts(df, columns).items()}
     values = stack_slices(df.withColumns(dict(weights)), edges, [*keep, *by, *weights])
     # The most varied key comes first, as Spark's sort looks at the others only to break its ties.
     slice_key = ["slice", "series", *by]
@@ -60,12 +62,8 @@ def rank_counts(
         figures[f"{name}_before"] = F.coalesce(F.sum(F.sum(name)).over(earlier), F.lit(0))
         figures[f"{name}_total"] = F.sum(F.sum(name)).over(whole)
     slices = values.groupBy(*slice_key).agg(*(c.alias(name) for name, c in figures.items()))
-    if by:
-        lookup = Lookup(materialize(slices), slice_key)
-        values = lookup.attach(values, slice_key, {name: name for name in figures})
-    else:
-        # At most 2 * MAX_SLICES + 1 rows for each column.
-        values = values.join(F.broadcast(slices), slice_key, "left")
+    lookup = Lookup(materialize(slices), slice_key)
+    values = lookup.attach(values, slice_key, {name: name for name in figures})
 
     tied = F.col("tied")
     # Sorting by the value alone is a cheap radix sort, which leaves the window's own little to do.
@@ -87,6 +85,24 @@ def rank_counts(
     return values.select(*keep, *by, "series", "value", *weights, *counts)
 
 
+def value_counts(df: DataFrame, cuts: Edges, weights: Mapping[str, Column]) -> DataFrame:
+    """Like :func:`rank_counts` for the columns of ``cuts``, but with one row per distinct value.
+
+    Ties are added up before the shuffle, so this is the cheaper way when rows need not be told apart.
+    """
+    slice_key, sums = ["slice", "series"], [F.sum(name).alias(name) for name in weights]
+    values = stack_slices(df.withColumns(dict(weights)), cuts, list(weights))
+    whole, within = Window.partitionBy("series"), Window.partitionBy(*slice_key).orderBy("value")
+    offsets, counts = {}, {}
+    for name in weights:
+        offsets[f"{name}_before"] = F.sum(name).over(whole.orderBy("slice")) - F.col(name)
+        offsets[f"{name}_total"] = F.sum(name).over(whole)
+        counts[f"{name}_below"] = F.col(f"{name}_before") + F.sum(name).over(within) - F.col(name)
+        counts[f"{name}_equal"] = F.col(name)
+    slices = values.groupBy(*slice_key).agg(*sums).withColumns(offsets).drop(*weights)
+    return values.groupBy("value", *slice_key).agg(*sums).join(slices, slice_key).withColumns(counts)
+
+
 def mid_ranks(
     scores: DataFrame, models: Sequence[str] = MODELS, keep: Sequence[str] = (ID,)
 ) -> DataFrame:
@@ -182,15 +198,16 @@ def _with_slices(df: DataFrame, edges: Edges) -> tuple[DataFrame, list[str]]:
     return sliced, slices
 
 
-def _sampled_edges(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    """Slice edges from a bounded sample. They balance the work; no result depends on them."""
+def sampled_cuts(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+    """Values that cut each column into even slices, from a bounded sample; no result depends on them."""
     rows = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_SLICES, max(2 * cores, rows // ROWS_PER_SLICE))
     fraction = min(1.0, slices * DRAWS_PER_SLICE / max(rows, 1))
     sample = df.select(*columns).sample(fraction, seed=0).toArrow()
-    drawn = {name: np.sort(sample[name].drop_null().to_numpy()) for name in columns}
-    return {name: _edges_around(values[::DRAWS_PER_SLICE]) for name, values in drawn.items()}
+    drawn = {name: np.sort(sample[name].drop_null().to_numpy())[::DRAWS_PER_SLICE] for name in columns}
+    # Slicing needs a cut; without a sample it is one that no value lies below.
+    return {name: np.unique(own + 0.0).tolist() or [_LOWEST] for name, own in drawn.items()}
 
 
 def _edges_around(cuts: Sequence[float]) -> list[float]:

@@ -1,12 +1,14 @@
 """Jobs that decide on firms as they, or their scores, arrive."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from firmrisk.models.bundle import Bundle
+from firmrisk.models.stored_ranks import StoredRanks
 from firmrisk.operators import decisions
 from firmrisk.schema import ID, ROW_NO
 from firmrisk.session import materialize
@@ -19,7 +21,7 @@ class CalibratedDecisions(StreamJob):
     """Decides on a company once all five models have scored it, and again after each rescoring.
 
     The state store holds each company's latest score per model; they are placed among the scores
-    of ``held_out``.
+    of ``held_out``. Those are ranked once and stored, so a micro-batch costs only its own size.
     """
 
     held_out: DataFrame
@@ -30,14 +32,16 @@ class CalibratedDecisions(StreamJob):
         return IncrementalTable(self.folder / "decisions", _last_decisions)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        ranks = StoredRanks.of(self.held_out, self.folder / "held_out_ranks")
         changed = decisions.complete_scores(stream).writeStream.outputMode("update")
-        return changed.foreachBatch(self._store)
+        return changed.foreachBatch(partial(self._store, ranks))
 
     def result(self) -> DataFrame:
         return self.decided.read().drop("batch")
 
-    def _store(self, scores: DataFrame, batch: int) -> None:
-        revised = decisions.calibrated_decisions(materialize(scores), self.held_out, self.threshold)
+    def _store(self, ranks: StoredRanks, scores: DataFrame, batch: int) -> None:
+        calibrated = ranks.calibrate(materialize(scores))
+        revised = decisions.decide(calibrated, self.threshold, "calibrated").drop("threshold")
         self.decided.commit(revised.withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
 

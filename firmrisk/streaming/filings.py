@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from firmrisk.functions.numeric import among
 from firmrisk.operators import audits, risk
 from firmrisk.operators.updates import STATEMENT_COLUMNS, VERSION, latest_statements
 from firmrisk.schema import FIRM_COLUMNS, ID, LABEL
@@ -15,6 +16,8 @@ from firmrisk.streaming.job import StreamJob
 
 LATE_AFTER = timedelta(hours=24)
 REDELIVERY_SALTS = 64
+# Up to this many ids of a micro-batch are pushed into the scan; more would touch most pages anyway.
+MAX_PUSHED_IDS = 20_000
 
 
 class LatestAccounts(StreamJob):
@@ -39,11 +42,13 @@ class ProvinceRisk(StreamJob):
 
     A micro-batch withdraws its companies from where they stood and adds them where they now
     stand. Only the stored rows of those companies are merged; the rates are never recounted.
+    The companies are stored in the order of their ids, so a small micro-batch reads only the pages
+    that hold its own.
     """
 
     @property
     def companies(self) -> IncrementalTable:
-        return IncrementalTable(self.folder / "companies", latest_statements)
+        return IncrementalTable(self.folder / "companies", _latest_in_id_order)
 
     @property
     def counts(self) -> IncrementalTable:
@@ -62,6 +67,9 @@ class ProvinceRisk(StreamJob):
         if stored is None:
             changes = risk.distress_counts(filed, "province")
         else:
+            ids = [row[ID] for row in filed.select(ID).take(MAX_PUSHED_IDS + 1)]
+            if len(ids) <= MAX_PUSHED_IDS:
+                stored = stored.where(among(ID, ids))
             before = materialize(latest_statements(stored.join(filed, ID, "left_semi")))
             after = latest_statements(filed.unionByName(before))
             withdrawn = risk.distress_counts(before, "province").withColumns(
@@ -70,7 +78,7 @@ class ProvinceRisk(StreamJob):
             changes = risk.distress_counts(after, "province").unionByName(withdrawn)
         # The counts come first: a replay must still find the companies as they stood before.
         self.counts.commit(changes, batch)
-        self.companies.commit(filed, batch)
+        self.companies.commit(filed.orderBy(ID), batch)
 
 
 class DailyAlertAudit(StreamJob):
@@ -105,3 +113,7 @@ class DailyAlertAudit(StreamJob):
         )
         # Computed even if the table has this batch already, as the state store must see it too.
         self.days.commit(materialize(counts), batch)
+
+
+def _latest_in_id_order(statements: DataFrame) -> DataFrame:
+    return latest_statements(statements).orderBy(ID)

@@ -1,13 +1,18 @@
 """What all streaming jobs share: a folder with a checkpoint, and a result that can be read any time."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from firmrisk.sources.storage import Location
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -31,9 +36,24 @@ class StreamJob(ABC):
         """Look for new files at an interval such as ``"1 minute"``, or else take what is there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = self.folder / "checkpoint"
-        return self.writer(stream).trigger(**trigger).start(checkpointLocation=checkpoint.path)
+        writer = self.writer(stream).trigger(**trigger)
+        with _state_off_heap(stream.sparkSession):
+            return writer.start(checkpointLocation=checkpoint.path)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process the files that arrived since the last run, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Let the queries that start meanwhile keep their state in RocksDB, unless a store was chosen."""
+    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
