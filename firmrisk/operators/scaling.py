@@ -65,10 +65,12 @@ def fit_caps(df: DataFrame, columns: Sequence[str]) -> Adjustments:
     return {name: Adjustment(caps=_caps(statistics)) for name, statistics in found.items()}
 
 
-def fit_medians(df: DataFrame, columns: Sequence[str]) -> Adjustments:
-    """Fill nulls with the median. A column without any value is an error."""
-    found = _require_values(exact_quantiles(df, columns, [0.5]))
-    return {name: Adjustment(fill=statistics.quantile(0.5)) for name, statistics in found.items()}
+def fit_medians(df: DataFrame, columns: Sequence[str], allow_empty: bool = False) -> Adjustments:
+    """Fill nulls with the median. A column without any value is an error, or with ``allow_empty`` 0."""
+    found = exact_quantiles(df, columns, [0.5])
+    if not allow_empty:
+        _require_values(found)
+    return {name: Adjustment(fill=own.quantile(0.5) or 0.0) for name, own in found.items()}
 
 
 def fit_robust_scale(df: DataFrame, columns: Sequence[str]) -> Adjustments:
