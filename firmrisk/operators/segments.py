@@ -16,13 +16,7 @@ from firmrisk.operators.frames import collect_bounded, local_table, name_at
 from firmrisk.operators.quantiles import group_medians
 
 # The five segments from the healthiest to the weakest; the last three count as high risk.
-SEGMENT_TITLES = {
-    "A": "Resilient high-profit cash generators",
-    "B": "Healthy profitable core SMEs",
-    "C": "Thin-margin vulnerable operators",
-    "D": "Debt-burdened break-even firms",
-    "E": "Loss-making cash-flow distressed firms",
-}
+SEGMENT_LETTERS = ("A", "B", "C", "D", "E")
 HIGH_RISK_SEGMENTS = ("C", "D", "E")
 
 # The coordinates of a saved centre, each with the amount that is divided by sales.
@@ -53,19 +47,13 @@ def name_segments(firms: DataFrame, cluster: str) -> DataFrame:
     """
     margins = firms.select(cluster, ratio("net_margin").alias("margin"))
     medians = group_medians(margins, cluster, ["margin"]).fillna(-math.inf)
-    found = dict(collect_bounded(medians, len(SEGMENT_TITLES), "clusters"))
-    letters = dict(zip(sorted(found, key=lambda c: (-found[c], c)), SEGMENT_TITLES))
-    names = [letters.get(number) for number in range(len(SEGMENT_TITLES))]
+    found = dict(collect_bounded(medians, len(SEGMENT_LETTERS), "clusters"))
+    letters = dict(zip(sorted(found, key=lambda c: (-found[c], c)), SEGMENT_LETTERS))
+    names = [letters.get(number) for number in range(len(SEGMENT_LETTERS))]
     named = firms.withColumn("segment", name_at(names, cluster))
     return named.withColumn("high_risk", is_high_risk("segment"))
 
 
-def with_title(report: DataFrame) -> DataFrame:
-    """Add the ``title`` that describes each row's segment."""
-    titles = F.create_map(*(F.lit(part) for pair in SEGMENT_TITLES.items() for part in pair))
-    return report.withColumn("title", titles[F.col("segment")])
-
-
 def load_centres(table: DataFrame) -> dict[str, tuple[float, ...]]:
     """A saved segmentation's centres by segment name."""
     rows = collect_bounded(table.select("segment", *COORDINATES), MAX_SEGMENTS, "segment centres")
@@ -79,14 +67,14 @@ def assign_segments(firms: DataFrame, centres: Centres) -> DataFrame:
 
     All three are null for a firm that has no point, for lack of sales or of one of the amounts.
     """
-    return _with_nearest(_with_point(firms), centres, _has_point()).withColumn(
+    return with_nearest(_with_point(firms), centres, POINT, _has_point()).withColumn(
         "high_risk", is_high_risk("segment")
     )
 
 
 def segmented_firms(firms: DataFrame, centres: Centres) -> DataFrame:
     """The firms that have a point, with its :data:`POINT` columns and their ``segment``."""
-    return _with_nearest(_with_point(firms.where(_has_point())), centres, F.lit(True))
+    return with_nearest(_with_point(firms.where(_has_point())), centres, POINT)
 
 
 def refine_centres(firms: DataFrame, centres: Centres, steps: int = REFINE_STEPS) -> DataFrame:
@@ -103,7 +91,7 @@ def refine_centres(firms: DataFrame, centres: Centres, steps: int = REFINE_STEPS
     moved = {}
     try:
         for _ in range(steps):
-            groups = _with_nearest(points, centres, F.lit(True)).groupBy("segment").agg(*figures)
+            groups = with_nearest(points, centres, POINT).groupBy("segment").agg(*figures)
             moved = {row.segment: row for row in collect_bounded(groups, len(centres), "segments")}
             centres = {**centres, **{name: row.mean for name, row in moved.items()}}
     finally:
@@ -119,6 +107,20 @@ def refine_centres(firms: DataFrame, centres: Centres, steps: int = REFINE_STEPS
     return local_table(firms.sparkSession, rows, schema)
 
 
+def with_nearest(
+    points: DataFrame, centres: Centres, coordinates: Sequence[str], where: Column | None = None
+) -> DataFrame:
+    """Add ``segment`` and ``distance``. The first of equal distances belongs to the lowest name."""
+    names = sorted(centres)
+    squares = F.array(*(_squared_distance(coordinates, centres[name]) for name in names))
+    nearest = F.array_position("_squares", F.array_min("_squares")).cast("int") - 1
+    return (
+        points.withColumn("_squares", squares if where is None else F.when(where, squares))
+        .withColumns({"segment": name_at(names, nearest), "distance": F.sqrt(F.array_min("_squares"))})
+        .drop("_squares")
+    )
+
+
 def _has_point() -> Column:
     return reduce(and_, map(F.isnotnull, COORDINATES.values()), F.col("sales_revenue") != 0)
 
@@ -132,18 +134,6 @@ def _with_point(firms: DataFrame) -> DataFrame:
     )
 
 
-def _with_nearest(points: DataFrame, centres: Centres, has_point: Column) -> DataFrame:
-    """Add ``segment`` and ``distance``. The first of equal distances belongs to the lowest name."""
-    names = sorted(centres)
-    squares = F.array(*(_squared_distance(centres[name]) for name in names))
-    nearest = F.array_position("_squares", F.array_min("_squares")).cast("int") - 1
-    return (
-        points.withColumn("_squares", F.when(has_point, squares))
-        .withColumns({"segment": name_at(names, nearest), "distance": F.sqrt(F.array_min("_squares"))})
-        .drop("_squares")
-    )
-
-
-def _squared_distance(centre: Sequence[float]) -> Column:
-    gaps = [f"({name} - {sql_double(value)})" for name, value in zip(POINT, centre, strict=True)]
+def _squared_distance(coordinates: Sequence[str], centre: Sequence[float]) -> Column:
+    gaps = [f"({name} - {sql_double(value)})" for name, value in zip(coordinates, centre, strict=True)]
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
