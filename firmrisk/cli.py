@@ -1,4 +1,4 @@
-"""The command line: ``firmrisk train``, ``score``, ``validate`` and ``map``."""
+"""The command line: ``firmrisk train``, ``score``, ``assess``, ``validate`` and ``map``."""
 
 import argparse
 import logging
@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from firmrisk.jobs import ingest, places, scoring
+from firmrisk.jobs.assessment import assess_batch
 from firmrisk.jobs.profile import write_profile
 from firmrisk.jobs.training_run import Inputs, run_training
 from firmrisk.models.bundle import Bundle
 from firmrisk.models.folds import FOLDS
-from firmrisk.models.learners import TrainingOptions
+from firmrisk.models.learners import MAX_FIT_FIRMS, TrainingOptions
 from firmrisk.session import get_session
 from firmrisk.sources import firm_files
 from firmrisk.sources.storage import Location, require_edition
@@ -46,9 +47,9 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         province_fixes=None if fixes is None else fixes.read_csv(),
         multiline=options.multiline,
     )
-    training = TrainingOptions(options.folds, options.quick, options.max_trees)
-    output = Location(spark, options.output)
-    results = run_training(inputs, output, training, optional(options.models), options.neighbour_map)
+    training = TrainingOptions(options.folds, options.quick, options.max_trees, options.max_fit_firms)
+    output, models = Location(spark, options.output), optional(options.models)
+    results = run_training(inputs, output, training, models, options.neighbour_map, options.csv)
     return results.orderBy("f1", ascending=False)
 
 
@@ -61,6 +62,13 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _follow(job, firm_files.stream_scoring_files(source, options.multiline), options.every)
 
 
+def _assess(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    batch = firm_files.read_scoring_file(Location(spark, options.input), options.multiline)
+    output = Location(spark, options.output)
+    models = Location(spark, options.models) if options.models else output / "models"
+    return assess_batch(batch, output, models, options.csv)
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     source, output = Location(spark, options.input), Location(spark, options.output)
     if options.stream or options.every:
@@ -100,10 +108,16 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--folds", type=int, default=FOLDS, help="folds of the cross-validation")
     train.add_argument("--quick", action="store_true", help="grow about a third of the trees")
     train.add_argument("--max-trees", type=int, help="most trees that any model grows")
+    train.add_argument(
+        "--max-fit-firms", type=int, default=MAX_FIT_FIRMS, help="most firms that a fold is fitted on"
+    )
     train.add_argument("--neighbour-map", action="store_true", help="add the neighbour embedding")
 
     score = command(_score, "decide on new firms with the saved models", "unlabelled CSV")
-    for added in (train, score):
+    assess = command(_assess, "write new firms' segments, explanations and drift", "unlabelled CSV")
+    for added in (train, assess):
+        added.add_argument("--csv", action="store_true", help="write the per-firm tables as CSV")
+    for added in (train, score, assess):
         added.add_argument("--models", help="folder of the model bundle; by default OUTPUT/models")
         added.add_argument("--multiline", action="store_true", help="values may hold line breaks")
 

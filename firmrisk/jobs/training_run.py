@@ -17,7 +17,7 @@ from firmrisk.operators.geography import place_lookup
 from firmrisk.operators.thresholds import COUNTS
 from firmrisk.schema import ENSEMBLE
 from firmrisk.sources.firm_files import read_scoring_file, read_training_file
-from firmrisk.sources.storage import Location, publish
+from firmrisk.sources.storage import LATEST, Location, hand_over, publish
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +39,13 @@ def run_training(
     options: TrainingOptions,
     model_folder: Location | None = None,
     neighbour_map: bool = False,
+    csv: bool = False,
 ) -> DataFrame:
     """Publish each step in its own folder below ``output``; return the ensemble's held-out results.
 
     The bundle goes to ``model_folder``, by default ``models`` there. Scoring is skipped if there
-    is no scoring file.
+    is no scoring file. With ``csv``, ``output/firms/latest`` also gets the firms' out-of-fold scores
+    and segment assignments as CSV.
     """
     log.info("Reading %s", inputs.training_file.path)
     with publish(output / "training_table") as edition:
@@ -62,9 +64,14 @@ def run_training(
         lambda: run_segmentation(firms, places, output / "segments", neighbour_map),
         lambda: train_bundle(firms, options, output / "validation", models),
     ]
-    _, (bundle, validation) = run_fits(output.spark, fits, summary.firms)
+    assignments, (bundle, validation) = run_fits(output.spark, fits, summary.firms)
     with publish(output / "importance") as edition:
         (edition / "features").write_report(bundle.fitted.feature_importance())
+    if csv:
+        with publish(output / "firms") as edition:
+            (edition / LATEST / "out_of_fold_scores").write_csv(validation.scores)
+            (edition / LATEST / "assignments").write_csv(assignments)
+            hand_over(edition, output / "firms")
 
     if inputs.scoring_file is not None and inputs.scoring_file.exists():
         log.info("Scoring %s", inputs.scoring_file.path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmrisk.operators import encoding, features, scaling
+from firmrisk.operators import drift, encoding, features, scaling
 from firmrisk.schema import CATEGORIES, ID, NUMBERS, ROW_NO
 from firmrisk.sources.tables import read_table
 
@@ -75,3 +75,9 @@ def oof_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_and_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "firms"), read_table(spark, data_dir, "new_firms")
+
+
+def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the scoring batch has drifted from the training firms on each model feature."""
+    firms, batch = (read_table(spark, data_dir, name) for name in ("firms", "new_firms"))
+    return drift.drift_report(firms, batch)

@@ -62,7 +62,7 @@ def study(spark, small_data_dir, tmp_path_factory):
         run("train", root / "repeats.csv", "--output", root / "out", "--register", root / "towns.csv")
     run(
         *("train", root / "train.csv", "--output", root / "out", "--score", root / "new.csv"),
-        *("--folds", 3, "--max-trees", 4, "--neighbour-map"),
+        *("--folds", 3, "--max-trees", 4, "--neighbour-map", "--csv"),
     )
     return root
 
@@ -103,10 +103,20 @@ def test_each_decision_file_follows_its_threshold(study, batch_scores):
     thresholds = json.loads((newest(study / "out/models") / "metadata.json").read_text())["thresholds"]
     assert list(batch_scores[ID]) == list(pd.read_csv(study / "new.csv")["Company ID"])
     for name, policy in DECISION_FILES.items():
-        written = read_report(newest(study / "out/scoring") / "decisions" / name)
+        written = read_report(study / "out/scoring/latest/decisions" / name)
         assert list(written.columns) == [ID, "pred_class"]
         expected = zip(batch_scores[ID], batch_scores[ENSEMBLE] >= thresholds[policy])
-        assert sorted(written.itertuples(index=False)) == sorted(expected)
+        assert list(written.itertuples(index=False)) == list(expected)
+
+
+def test_assessing_a_batch_writes_segments_contributions_and_drift(study, batch_scores):
+    run("assess", study / "new.csv", "--output", study / "out", "--csv")
+    assert len(read_report(newest(study / "out/batch_segments") / "assignments")) == len(batch_scores)
+    assert len(read_report(newest(study / "out/assessment") / "drift")) == 47
+    parts = read_report(newest(study / "out/assessment") / "contributions").groupby(ROW_NO)
+    np.testing.assert_allclose(parts.score.first(), batch_scores.boosted_cat, atol=1e-12)
+    held_out = read_report(study / "out/firms/latest/out_of_fold_scores")
+    assert len(held_out) == len(pd.read_csv(study / "train.csv"))
 
 
 def test_the_manifest_lists_the_saved_models(spark, study):
