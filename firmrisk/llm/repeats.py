@@ -87,7 +87,13 @@ def _join_repeats(docs: DataFrame, window: int, shard_bytes: int, windows_per_me
     runs = searched.where(F.isnotnull("cell")).repartition("cell").sortWithinPartitions("cell")
     across = runs.mapInArrow(partial(repeat_shards.merge_shards, window=window), _SPANS)
     found = stored(_maximal_spans(within.union(across)), "repeats")
-    return docs.alias("docs").join(found.alias("found"), matches_row("docs", "found"), "left")
+    return _join_by_row(docs, found, "left")
+
+
+def _join_by_row(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Findings grow with the corpus, so they are never broadcast; hashing them spares sorting texts."""
+    hashed = found.hint("shuffle_hash").alias("found")
+    return docs.alias("docs").join(hashed, matches_row("docs", "found"), how)
 
 
 def _passages(docs: DataFrame, window: int) -> DataFrame:
@@ -102,9 +108,8 @@ def _passages(docs: DataFrame, window: int) -> DataFrame:
 
     run = F.struct("first", "windows", "anchor", "all_runs", "places")
     suspect = runs.drop("places").join(recurring, "anchor")
-    by_row = suspect.groupBy(*ROW).agg(F.sort_array(F.collect_set(run)).alias("runs")).alias("found")
-    joined = docs.alias("docs").join(by_row, matches_row("docs", "found"))
-    rows = joined.select("found.*", text_bytes(f"docs.{TEXT}").alias(TEXT))
+    by_row = suspect.groupBy(*ROW).agg(F.sort_array(F.collect_set(run)).alias("runs"))
+    rows = _join_by_row(docs, by_row, "inner").select("found.*", text_bytes(f"docs.{TEXT}").alias(TEXT))
     passages = rows.mapInArrow(partial(repeat_shards.cut_passages, window=window), rows.schema)
 
     least = F.array_min(F.arrays_zip("runs.anchor", "runs.all_runs"))
