@@ -24,8 +24,9 @@ def test_the_excess_of_small_sources_is_shared_again_until_none_is_above(spark):
 
 def test_named_weights_leave_other_sources_out_and_stop_at_the_epochs(spark):
     docs = local_table(spark, [(1, "a", 10, 1.0), (2, "b", 90, 1.0), (3, None, 5, 1.0)], SIZED)
-    mixed = mixing.mix_sources(docs, {"a": 1, None: 1}, max_epochs=2).select("doc_id", "target", "copies")
-    assert same_rows(mixed, [(1, 20.0, 2), (2, 0.0, 0), (3, 10.0, 2)])
+    mixed = mixing.mix_sources(docs, {"a": 1, None: 1}, max_epochs=2)
+    expected = [(1, 20.0, 2), (2, 0.0, 0), (3, 10.0, 2)]
+    assert same_rows(mixed.select("doc_id", "target", "copies"), expected)
 
 
 def test_slices_and_partitions_change_nothing_and_quality_raises_the_odds(spark):
