@@ -199,7 +199,7 @@ def _with_slices(df: DataFrame, edges: Edges) -> tuple[DataFrame, list[str]]:
 
 
 def sampled_cuts(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    """Values that cut each column into even slices, from a bounded sample; no result depends on them."""
+    """Cut points from a bounded sample. They balance the work; no result depends on them."""
     rows = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_SLICES, max(2 * cores, rows // ROWS_PER_SLICE))

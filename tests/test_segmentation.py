@@ -6,7 +6,6 @@ import pytest
 
 from firmrisk.jobs import segmentation
 from firmrisk.operators import cluster_quality, embedding, kmeans, neighbours, projection, segments
-from firmrisk.operators.features import SEGMENT_FEATURES
 from firmrisk.operators.segment_reports import sector_digest
 from firmrisk.plans import clustering
 from firmrisk.plans.features import segment_matrix
