@@ -25,8 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 400-byte string that occurs twice, drop documents left empty, recount ``n_chars``."""
-    cut = repeats.remove_repeats(docs)
+    """Cut repeated passages of 50 words or more, drop documents left empty, recount ``n_chars``."""
+    cut = repeats.remove_repeated_words(docs)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length(TEXT).cast(docs.schema["n_chars"].dataType))

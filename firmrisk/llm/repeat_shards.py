@@ -7,6 +7,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from firmrisk.llm.anchors import AnchorFinder, AnchorRuns, run_starts
 from firmrisk.llm.corpus import TEXT, sliced
@@ -17,12 +18,18 @@ ROW = ["doc", "digest"]
 # Long texts are handled in overlapping pieces, within which an offset fits two bytes.
 WINDOWS_PER_PIECE = 2**16
 PLACES_PER_REPORT = 2**19
+CODE_BYTES = 4
 
 _SEPARATOR_BYTES = 4
 
 ship_with_tasks(__name__)
 
 
+def word_codes(text: bytes) -> bytes:
+    """The hashes of a text's words, end to end."""
+    return np.fromiter(map(xxhash.xxh32_intdigest, text.split()), f"<u{CODE_BYTES}").tobytes()
+
+
 def list_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """A row for each piece of each text, with the runs of its windows as arrays."""
     finder = AnchorFinder(window, WINDOWS_PER_PIECE + window)

@@ -10,8 +10,11 @@ quadratic, so :mod:`firmrisk.llm.anchors` says which windows can be equal at all
 3. For anchors that other shards hold too, a shard sends out its distinct windows in suffix order, and
    these sorted runs are merged by binary search. The more frequent an anchor, the finer its windows
    are split by content, so a merge holds a bounded number of them however common a passage is.
+
+To count a window in words, the same search runs on texts rewritten as one fixed-width code per word.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,16 +22,29 @@ from pyspark.sql import functions as F
 
 from firmrisk.llm import repeat_shards
 from firmrisk.llm.anchors import AnchorRuns
-from firmrisk.llm.corpus import TEXT, let, matches_row, named, row_key, stored, text_bytes
-from firmrisk.llm.repeat_shards import ROW, WINDOWS_PER_PIECE
+from firmrisk.llm.corpus import (
+    TEXT,
+    WORD,
+    let,
+    map_texts,
+    matches_row,
+    named,
+    row_key,
+    stored,
+    text_bytes,
+    words_of,
+)
+from firmrisk.llm.repeat_shards import CODE_BYTES, ROW, WINDOWS_PER_PIECE
 from firmrisk.session import materialize
 
 WINDOW_BYTES = 400
+WINDOW_WORDS = 50
 SHARD_BYTES = 2**19
 WINDOWS_PER_MERGE = 2**17
 PASSAGES_PER_HOME = 256
 
 _SPANS = "doc bigint, digest bigint, start bigint, end bigint"
+_SPACED_WORD = rf"\s*+{WORD}\s*+"
 
 
 def with_repeats(
@@ -44,7 +60,8 @@ def with_repeats(
     are searched whole. Repeated rows are copies of each other, and ids may be null. All rows and
     columns stay, except one named ``repeats``. The last two parameters only bound a task's memory.
     """
-    joined = _join_repeats(docs.drop("repeats"), window, shard_bytes, windows_per_merge)
+    found = _find_repeats(_keyed_bytes(docs), window, shard_bytes, windows_per_merge)
+    joined = _join_by_row(docs.drop("repeats"), found)
     return joined.select("docs.*", F.coalesce("found.repeats", F.array()).alias("repeats"))
 
 
@@ -58,26 +75,65 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 
     A document goes if it loses all its text. Those without repeats stay exactly as they are.
     """
-    text, spans = F.col(f"docs.{TEXT}"), F.col("found.repeats")
 
-    def whole_characters(data: Column) -> Column:
+    def whole_characters(spans: Column, data: Column) -> Column:
         def widened(span: Column) -> Column:
             start, end = _character_border(data, span.start, -1), _character_border(data, span.end, 1)
             return F.struct(start.alias("start"), end.alias("end"))
 
         return _without(data, F.transform(spans, widened))
 
-    rest = F.when(spans.isNull(), text).otherwise(let(text_bytes(text), whole_characters))
-    joined = _join_repeats(docs, window, SHARD_BYTES, WINDOWS_PER_MERGE)
-    left = joined.where(spans.isNull() | (rest != ""))
+    found = _find_repeats(_keyed_bytes(docs), window)
+    return _cut(docs, found, lambda text, spans: let(text_bytes(text), partial(whole_characters, spans)))
+
+
+def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The documents without the words of any ``window`` words that also start somewhere else.
+
+    This finds passages however short their words are and however they are spaced. A word is cut with
+    the white space after it. Words are compared by 32-bit hashes, so two different ones pass for equal
+    once in four billion times. Nulls, repeated rows, other columns and documents that lose all or
+    nothing fare as in :func:`remove_repeats`.
+    """
+
+    def whole_words(text: Column, spans: Column) -> Column:
+        def narrowed(span: Column) -> Column:
+            start, end = F.ceil(span.start / CODE_BYTES), F.floor(span.end / CODE_BYTES)
+            return F.struct(start.alias("start"), end.alias("end"))
+
+        def outside(words: Column) -> Column:
+            gaps = _gaps(F.transform(spans, narrowed), F.size(words), partial(F.slice, words))
+            return F.array_join(F.flatten(gaps), "")
+
+        return let(words_of(text, _SPACED_WORD), outside)
+
+    coded = map_texts(_keyed_bytes(docs), repeat_shards.word_codes, "codes binary")
+    found = _find_repeats(coded.withColumnRenamed("codes", TEXT), window * CODE_BYTES)
+    return _cut(docs, found, whole_words)
+
+
+def _keyed_bytes(docs: DataFrame) -> DataFrame:
+    return docs.select(*named(row_key()), text_bytes().alias(TEXT))
+
+
+def _cut(docs: DataFrame, found: DataFrame, rest_of: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace each text that has repeats by a function of it and them; drop it if nothing is left."""
+    text, spans = F.col(f"docs.{TEXT}"), F.col("found.repeats")
+    rest = F.when(spans.isNull(), text).otherwise(rest_of(text, spans))
+    left = _join_by_row(docs, found).where(spans.isNull() | (rest != ""))
     return left.select(F.struct("docs.*").withField(TEXT, rest).alias("row")).select("row.*")
 
 
-def _join_repeats(docs: DataFrame, window: int, shard_bytes: int, windows_per_merge: int) -> DataFrame:
-    """The documents, as ``docs``, left-joined to the repeats of those that have any, as ``found``."""
+def _find_repeats(
+    texts: DataFrame,
+    window: int,
+    shard_bytes: int = SHARD_BYTES,
+    windows_per_merge: int = WINDOWS_PER_MERGE,
+) -> DataFrame:
+    """The row key and the ``repeats`` of each byte string that has any."""
     if not 0 < window <= WINDOWS_PER_PIECE:
         raise ValueError(f"A window has 1 to {WINDOWS_PER_PIECE} bytes")
-    passages = _passages(docs, window).repartition("home", "salt").sortWithinPartitions("home", "salt")
+    passages = _passages(texts, window).repartition("home", "salt").sortWithinPartitions("home", "salt")
     searched = passages.mapInArrow(
         lambda batches: repeat_shards.search_shards(batches, window, shard_bytes, windows_per_merge),
         f"{_SPANS}, cell bigint, text binary, order binary",
@@ -86,19 +142,18 @@ def _join_repeats(docs: DataFrame, window: int, shard_bytes: int, windows_per_me
     within = searched.where(F.isnull("cell")).select(*ROW, "start", "end")
     runs = searched.where(F.isnotnull("cell")).repartition("cell").sortWithinPartitions("cell")
     across = runs.mapInArrow(partial(repeat_shards.merge_shards, window=window), _SPANS)
-    found = stored(_maximal_spans(within.union(across)), "repeats")
-    return _join_by_row(docs, found, "left")
+    return stored(_maximal_spans(within.union(across)), "repeats")
 
 
-def _join_by_row(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+def _join_by_row(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Findings grow with the corpus, so they are never broadcast; hashing them spares sorting texts."""
     hashed = found.hint("shuffle_hash").alias("found")
-    return docs.alias("docs").join(hashed, matches_row("docs", "found"), how)
+    return docs.alias("docs").join(hashed, matches_row("docs", "found"), "left")
 
 
-def _passages(docs: DataFrame, window: int) -> DataFrame:
+def _passages(texts: DataFrame, window: int) -> DataFrame:
     """The stretches of text whose windows may repeat, each with its runs and its home shard."""
-    listed = docs.select(*named(row_key()), text_bytes().alias(TEXT)).mapInArrow(
+    listed = texts.mapInArrow(
         partial(repeat_shards.list_anchors, window=window),
         "doc bigint, digest bigint, " + ", ".join(f"{x} array<bigint>" for x in AnchorRuns._fields),
     )
@@ -109,7 +164,7 @@ def _passages(docs: DataFrame, window: int) -> DataFrame:
     run = F.struct("first", "windows", "anchor", "all_runs", "places")
     suspect = runs.drop("places").join(recurring, "anchor")
     by_row = suspect.groupBy(*ROW).agg(F.sort_array(F.collect_set(run)).alias("runs"))
-    rows = _join_by_row(docs, by_row, "inner").select("found.*", text_bytes(f"docs.{TEXT}").alias(TEXT))
+    rows = by_row.hint("shuffle_hash").join(texts, ROW)
     passages = rows.mapInArrow(partial(repeat_shards.cut_passages, window=window), rows.schema)
 
     least = F.array_min(F.arrays_zip("runs.anchor", "runs.all_runs"))
@@ -132,12 +187,17 @@ def _maximal_spans(spans: DataFrame) -> DataFrame:
 
 def _without(data: Column, spans: Column) -> Column:
     """The bytes outside these ordered spans, joined into a string that need not be valid UTF-8."""
-    begins = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
-    ends = F.array_append(spans["start"], F.length(data).cast("bigint"))
-    gaps = F.zip_with(begins, ends, lambda begin, end: F.substring(data, begin + 1, end - begin))
+    gaps = _gaps(spans, F.length(data), partial(F.substring, data))
     return F.array_join(gaps.cast("array<string>"), "")
 
 
+def _gaps(spans: Column, size: Column, piece: Callable[[Column, Column], Column]) -> Column:
+    """What lies around these ordered spans, each ``piece`` cut by its position from 1 and its length."""
+    begins = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
+    ends = F.array_append(spans["start"], size.cast("bigint"))
+    return F.zip_with(begins, ends, lambda begin, end: piece(begin + 1, end - begin))
+
+
 def _character_border(data: Column, offset: Column, direction: int) -> Column:
     """The nearest offset in that direction that is not within a character."""
     borders = []

@@ -127,6 +127,18 @@ def repeated_spans(texts: Sequence[str | None], window: int) -> list[list[tuple[
     return spans
 
 
+def unrepeated_words(texts: Sequence[str | None], window: int) -> list[list[str]]:
+    """Each text's words outside every window that occurs twice, from a count of all of them."""
+    words = [tuple(words_of(text)) for text in texts]
+    counts = Counter(own[at : at + window] for own in words for at in range(len(own) - window + 1))
+    left = []
+    for own in words:
+        starts = [at for at in range(len(own) - window + 1) if counts[own[at : at + window]] > 1]
+        covered = {at for start in starts for at in range(start, start + window)}
+        left.append([word for at, word in enumerate(own) if at not in covered])
+    return left
+
+
 def pieces_outside(text: str | None, spans: Sequence[tuple[int, int]]) -> list[bytes]:
     data, borders = (text or "").encode(), [0, *(offset for span in spans for offset in span), None]
     return [data[start:end] for start, end in zip(borders[::2], borders[1::2])]

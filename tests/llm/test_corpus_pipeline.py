@@ -32,7 +32,13 @@ def test_planted_junk_copies_and_passages_go_and_clean_texts_stay(spark):
     assert {row.doc_id for row in filtered} == {*range(30), *range(32, 37)}
     assert {row.doc_id for row in single} == {*range(30), 33, 35, 36}
     texts = dict(enumerate(clean))
-    texts |= {33: original, 35: f"{prose(102, 80)}12", 36: f"34{prose(103, 80)}"}
+    # The digits make the passage's outer words differ, so those two stay.
+    first, *_, last = passage.split()
+    texts |= {
+        33: original,
+        35: f"{prose(102, 80)}1{first} {last}2",
+        36: f"3{first} {last}4{prose(103, 80)}",
+    }
     assert {row.doc_id: row.text for row in cut} == texts
     assert all(row.n_chars == len(row.text) for row in cut)
 
@@ -42,6 +48,13 @@ def test_planted_junk_copies_and_passages_go_and_clean_texts_stay(spark):
     assert all(row.ids == public_encoder().encode_ordinary(texts[row.doc_id]) for row in encoded)
 
 
+def test_a_passage_of_51_short_words_is_cut(spark):
+    passage = " ".join(map(str, range(51)))
+    docs = documents(spark, [f"{prose(n, 60)} {passage} {prose(n + 2, 60)}" for n in range(2)])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").select("doc_id", "text")
+    assert dict(cut.collect()) == {n: f"{prose(n, 60)} {prose(n + 2, 60)}" for n in range(2)}
+
+
 def test_every_stage_takes_odd_rows_directly(spark):
     docs = odd_documents(spark)
     for _, stage in corpus_pipeline.STAGES[:-1]:
