@@ -62,7 +62,11 @@ class Location:
         file_system, path = self._hadoop()
         if not file_system.exists(path):
             return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
+        # Joined in the JVM, a listing of any length reaches Python in one call.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [entry.rpartition("/")[2] for entry in listing.split("\0") if entry]
 
     def write_bytes(self, content: bytes) -> None:
         """Write a small new file."""
