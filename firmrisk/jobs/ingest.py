@@ -9,6 +9,7 @@ from firmrisk.operators import updates
 from firmrisk.operators.profiling import batch_summary
 from firmrisk.operators.validation import parse_lines, rejected_rows, valid_rows
 from firmrisk.schema import FIRM_COLUMNS
+from firmrisk.session import materialize
 from firmrisk.sources.firm_files import read_scoring_file
 from firmrisk.sources.incremental import IncrementalTable
 from firmrisk.sources.storage import Location, publish
@@ -56,12 +57,16 @@ def load_scoring_file(
 def merge_firm_updates(firms: DataFrame, filings: DataFrame, folder: Location) -> DataFrame:
     """Merge a load of filings into the firm table in ``folder``, and return that table.
 
-    The first run opens the table with ``firms``; later ones write only their own load. A filing
-    never displaces a newer one, so loads may be repeated or come in any order.
+    The first run opens the table with ``firms``; later ones write only the filings that are newer
+    than the stored ones. So loads may come in any order, and a repeated one adds no file.
     """
     opening, filed = _firm_table_parts(folder)
     opening.commit(firms.select(*FIRM_COLUMNS), batch=0)
-    filed.commit(updates.latest_statements(filings.select(*updates.STATEMENT_COLUMNS)))
+    load, known = updates.latest_statements(filings.select(*updates.STATEMENT_COLUMNS)), filed.changes()
+    if known is not None:
+        load = materialize(updates.newer_statements(load, known))
+    if known is None or not load.isEmpty():
+        filed.commit(load)
     return read_firm_table(folder)
 
 

@@ -20,6 +20,14 @@ def latest_statements(statements: DataFrame) -> DataFrame:
     return statements.groupBy(ID).agg(latest.alias("latest")).select(ID, "latest.*")
 
 
+def newer_statements(statements: DataFrame, known: DataFrame) -> DataFrame:
+    """The statements that were filed after every known one of their company."""
+    version = F.struct(*VERSION)
+    versions = known.select(F.col(ID).alias("known_id"), version.alias("known_version"))
+    outdated = [F.col(ID) == F.col("known_id"), version <= F.col("known_version")]
+    return statements.join(versions, outdated, "left_anti")
+
+
 def apply_statements(firms: DataFrame, latest: DataFrame) -> DataFrame:
     """The firms with :func:`latest_statements` in their place, the ``update_id`` and the ``action``.
 
