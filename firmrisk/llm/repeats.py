@@ -83,8 +83,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 
         return _without(data, F.transform(spans, widened))
 
-    found = _find_repeats(_keyed_bytes(docs), window)
-    return _cut(docs, found, lambda text, spans: let(text_bytes(text), partial(whole_characters, spans)))
+    def rest_of(text: Column, spans: Column) -> Column:
+        return let(text_bytes(text), lambda data: whole_characters(spans, data))
+
+    return _cut(docs, _find_repeats(_keyed_bytes(docs), window), rest_of)
 
 
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -192,7 +194,7 @@ def _without(data: Column, spans: Column) -> Column:
 
 
 def _gaps(spans: Column, size: Column, piece: Callable[[Column, Column], Column]) -> Column:
-    """What lies around these ordered spans, each ``piece`` cut by its position from 1 and its length."""
+    """What lies around these ordered spans, each ``piece`` cut by position, from 1, and length."""
     begins = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
     ends = F.array_append(spans["start"], size.cast("bigint"))
     return F.zip_with(begins, ends, lambda begin, end: piece(begin + 1, end - begin))
