@@ -35,7 +35,6 @@ from firmrisk.llm.corpus import (
     words_of,
 )
 from firmrisk.llm.repeat_shards import CODE_BYTES, ROW, WINDOWS_PER_PIECE
-from firmrisk.session import materialize
 
 WINDOW_BYTES = 400
 WINDOW_WORDS = 50
@@ -140,7 +139,7 @@ def _find_repeats(
         lambda batches: repeat_shards.search_shards(batches, window, shard_bytes, windows_per_merge),
         f"{_SPANS}, cell bigint, text binary, order binary",
     )
-    searched = materialize(searched)
+    searched = stored(searched, "shards")
     within = searched.where(F.isnull("cell")).select(*ROW, "start", "end")
     runs = searched.where(F.isnotnull("cell")).repartition("cell").sortWithinPartitions("cell")
     across = runs.mapInArrow(partial(repeat_shards.merge_shards, window=window), _SPANS)
@@ -159,7 +158,7 @@ def _passages(texts: DataFrame, window: int) -> DataFrame:
         partial(repeat_shards.list_anchors, window=window),
         "doc bigint, digest bigint, " + ", ".join(f"{x} array<bigint>" for x in AnchorRuns._fields),
     )
-    runs = materialize(listed).select(*ROW, F.inline(F.arrays_zip(*AnchorRuns._fields)))
+    runs = stored(listed, "runs").select(*ROW, F.inline(F.arrays_zip(*AnchorRuns._fields)))
     totals = runs.groupBy("anchor").agg(F.count("*").alias("all_runs"), F.sum("places").alias("places"))
     recurring = stored(totals.where(F.col("places") > 1), "anchors")
 
