@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from firmrisk.sources.storage import Location
 
 COMPACTION_FACTOR = 8
+SMALL_PART_BYTES = 128 * 2**20
 
 _MARKER = re.compile(r"_(batches-(\d+)-(\d+)-\w+)\.done")
 
@@ -42,7 +44,8 @@ class IncrementalTable:
     ``merge`` reduces the rows of any set of batches to one row per key, for example the latest or
     their sum, and is applied when reading. Every 8th batch is stored merged with the 7 before it,
     every 64th with the 63 before it and so on, which keeps both the folders per read and the
-    rewrites per row logarithmic. Without ``merge`` the table is append-only.
+    rewrites per row logarithmic. Without ``merge`` the table is append-only. Its rows never shrink,
+    so only folders under 128 MiB are combined, and a larger one is never written again.
 
     A batch counts once its marker exists, so a write that stops halfway is never seen.
     """
@@ -58,8 +61,9 @@ class IncrementalTable:
         if batch < following:
             return
         first = batch
-        if absorbed := [part for part in parts if part.first > batch - self._span(batch)]:
-            rows = self.merge(rows.unionByName(self._scan(absorbed)))
+        if absorbed := self._absorbed(parts, batch):
+            together = rows.unionByName(self._scan(absorbed))
+            rows = self.merge(together) if self.merge else together.hint("rebalance")
             first = absorbed[-1].first
         name = f"batches-{first:09d}-{batch:09d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet((self.folder / name).path)
@@ -77,12 +81,16 @@ class IncrementalTable:
         parts = self._parts(before)
         return self._scan(parts) if parts else None
 
-    def _span(self, batch: int) -> int:
-        """How many batches the folder that ends with this one covers."""
+    def _absorbed(self, parts: list[_Part], batch: int) -> list[_Part]:
+        """The newest folders, whose rows are stored again together with this batch."""
         span = 1
-        while self.merge and (batch + 1) % (span * COMPACTION_FACTOR) == 0:
+        while (batch + 1) % (span * COMPACTION_FACTOR) == 0:
             span *= COMPACTION_FACTOR
-        return span
+        due = [part for part in parts if part.first > batch - span]
+        return due if self.merge else list(takewhile(self._is_small, due))
+
+    def _is_small(self, part: _Part) -> bool:
+        return (self.folder / part.name).size() < SMALL_PART_BYTES
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The folders that hold every batch once, newest first."""

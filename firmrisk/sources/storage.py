@@ -68,6 +68,11 @@ class Location:
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return [entry.rpartition("/")[2] for entry in listing.split("\0") if entry]
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files within this folder."""
+        file_system, path = self._hadoop()
+        return file_system.getContentSummary(path).getLength()
+
     def write_bytes(self, content: bytes) -> None:
         """Write a small new file."""
         file_system, path = self._hadoop()
