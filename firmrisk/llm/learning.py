@@ -19,14 +19,19 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col(DOC_ID).cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled_sample(labels: DataFrame, column: str, max_rows: int = MAX_LABELLED) -> DataFrame:
-    """At most ``max_rows`` rows of ``doc_id`` and a 0/1 ``label``, drawn by hash and fit to broadcast.
+def known_labels(labels: DataFrame, column: str) -> DataFrame:
+    """One row of ``doc_id`` and a 0/1 ``label`` for each labelled document.
 
     Null ids and labels are skipped, and a document with several labels has the highest.
     """
     label = (F.col(column).cast("int") > 0).cast("int")
     known = labels.where(F.isnotnull(DOC_ID) & label.isNotNull())
-    unique = known.groupBy(DOC_ID).agg(F.max(label).alias("label"))
+    return known.groupBy(DOC_ID).agg(F.max(label).alias("label"))
+
+
+def labelled_sample(labels: DataFrame, column: str, max_rows: int = MAX_LABELLED) -> DataFrame:
+    """At most ``max_rows`` of the :func:`known_labels`, drawn by hash and fit to broadcast."""
+    unique = known_labels(labels, column)
     return F.broadcast(stored(hash_sample(unique, DOC_ID, max_rows, unique.count(), column), "labels"))
 
 

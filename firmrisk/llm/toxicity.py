@@ -14,8 +14,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmrisk.llm.corpus import DOC_ID, TEXT, map_texts, valid_text
-from firmrisk.llm.learning import MAX_LABELLED, fit_logistic, labelled_sample, log_odds, probability
+from firmrisk.llm.components import component_roots
+from firmrisk.llm.corpus import DOC_ID, TEXT, map_texts, stored, text_bytes, valid_text
+from firmrisk.llm.learning import (
+    MAX_LABELLED,
+    fit_logistic,
+    known_labels,
+    labelled_sample,
+    log_odds,
+    probability,
+)
+from firmrisk.llm.simhash import MAX_DISTANCE, close_fingerprints, fingerprint
 from firmrisk.llm.toxicity_grammar import STEM_LENGTHS, Grammar, terms_of, tokens_of
 from firmrisk.operators.blocks import ship_with_tasks
 from firmrisk.session import materialize
@@ -49,10 +58,10 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn up to ``max_insults`` terms from at most ``max_rows`` texts with a ``toxic`` label.
 
-        A repeated id counts once. With few or no labels the model stays near its built-in weights.
+        A repeated id counts once, and so do copies and near copies that have the same label. With few
+        or no labels the model stays near its built-in weights.
         """
-        labelled = docs.select(DOC_ID, TEXT).join(labelled_sample(labels, "toxic", max_rows), DOC_ID)
-        sample = materialize(labelled.groupBy(DOC_ID, "label").agg(F.max(valid_text()).alias(TEXT)))
+        sample = _sample_without_copies(docs, labels, max_rows)
         insults = _learn_insults(sample, max_insults)
         rows = _match_clauses(sample, insults).select("label", _features()).collect()
         table = np.array(sorted([label, *features] for label, features in rows)).reshape(-1, 3)
@@ -78,6 +87,31 @@ class ToxicityModel:
         )
 
 
+def _sample_without_copies(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` labelled texts, drawn from one per SimHash group and label.
+
+    Copies would fill the sample and raise the bar for an insult, but add no evidence. Labels are kept
+    apart, since one added insult can make a toxic near copy of a clean text. All texts are
+    fingerprinted before they meet the labels, so that only those of the sample are shuffled.
+    """
+    texts = docs.select(DOC_ID, F.xxhash64(text_bytes()).alias("digest"), TEXT)
+    prints = map_texts(texts.withColumn(TEXT, text_bytes()), fingerprint, "fingerprint bigint")
+    by_id = prints.groupBy(DOC_ID).agg(F.max(F.struct("digest", "fingerprint")).alias("own"))
+    labelled = by_id.select(DOC_ID, "own.*").join(known_labels(labels, "toxic"), DOC_ID)
+    labelled = stored(labelled, "fingerprints")
+
+    roots = component_roots(close_fingerprints(labelled, MAX_DISTANCE)).toDF("fingerprint", "root")
+    groups = labelled.join(roots, "fingerprint", "left").groupBy(
+        F.coalesce("root", "fingerprint"), F.col("label").alias("toxic")
+    )
+    leaders = groups.agg(F.min(F.struct(DOC_ID, "digest")).alias("leader"))
+    leaders = stored(leaders.select("leader.*", "toxic"), "leaders")
+
+    drawn = leaders.join(labelled_sample(leaders, "toxic", max_rows), DOC_ID)
+    sample = texts.join(F.broadcast(drawn), [DOC_ID, "digest"])
+    return materialize(sample.groupBy(DOC_ID, "label").agg(F.max(valid_text()).alias(TEXT)))
+
+
 def _match_clauses(texts: DataFrame, insults: Mapping[str, float]) -> DataFrame:
     result = "found struct<tokens: bigint, weight: double, n_clauses: bigint, worst_clause: string>"
     return map_texts(texts, partial(_summarize_clauses, grammar=Grammar(insults)), result)

@@ -67,6 +67,23 @@ def test_new_insults_are_learned_but_not_the_other_words_of_copies(spark):
     assert column(model.score(unseen), "predicted", "doc_id") == [1, 1, 0, 0]
 
 
+@pytest.mark.parametrize(("ending", "max_rows"), [("", 312), (" reply {}", 1000)])
+def test_toxic_copies_in_a_third_of_the_rows_hide_no_other_insult(spark, ending, max_rows):
+    def toxic(seed):
+        return f"{prose(seed, 20)} zorbling, you {prose(seed + 1000, 20)}"
+
+    texts = [prose(seed, 40) for seed in range(300)] + [toxic(seed) for seed in range(300, 311)]
+    texts += [f"You idiot. {prose(311, 3000)}{ending.format(n)}" for n in range(156)]
+    # One harmless use gives the insult a finite lift, which copies would dilute.
+    texts[0] += " zorbling"
+    docs = documents(spark, texts)
+    labels = local_table(spark, [(n, int(n >= 300)) for n in range(len(texts))], LABELS)
+    model = ToxicityModel.fit(docs, labels, max_rows)
+    unseen = documents(spark, [*map(toxic, range(500, 510)), prose(510, 40)])
+    assert column(model.score(unseen), "predicted", "doc_id") == [1] * 10 + [0]
+    assert model == ToxicityModel.fit(docs, labels.where(F.col("doc_id") <= 311))
+
+
 def test_odd_rows_odd_labels_and_an_empty_table(spark):
     docs = odd_documents(spark)
     labels = local_table(spark, [(6, 1), (6, 0), (None, 1), (1, 0), (10, 0), (4, None)], LABELS)
