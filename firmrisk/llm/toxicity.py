@@ -30,7 +30,6 @@ from firmrisk.operators.blocks import ship_with_tasks
 from firmrisk.session import materialize
 
 THRESHOLD = 0.7
-MAX_INSULTS = 20_000
 # An insult occurs in this many toxic texts at least, and at this many times its rate in the others.
 LEAST_TOXIC_TEXTS = 3
 LEAST_LIFT = 25
@@ -54,12 +53,13 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_rows: int = MAX_LABELLED,
-        max_insults: int = MAX_INSULTS,
+        max_insults: int | None = None,
     ) -> "ToxicityModel":
-        """Learn up to ``max_insults`` terms from at most ``max_rows`` texts with a ``toxic`` label.
+        """Learn insults from at most ``max_rows`` texts with a ``toxic`` label.
 
         A repeated id counts once, and so do copies and near copies that have the same label. With few
-        or no labels the model stays near its built-in weights.
+        or no labels the model stays near its built-in weights. Every term that proves an insult is
+        kept, unless ``max_insults`` asks for only so many of those, the most frequent first.
         """
         sample = _sample_without_copies(docs, labels, max_rows)
         insults = _learn_insults(sample, max_insults)
@@ -132,7 +132,7 @@ def _features() -> Column:
     return F.array(F.log1p(weight), F.log1p(100 * weight / (F.col("found.tokens") + 50)))
 
 
-def _learn_insults(sample: DataFrame, limit: int) -> dict[str, float]:
+def _learn_insults(sample: DataFrame, limit: int | None) -> dict[str, float]:
     """The terms that lie in toxic texts too reliably for chance, weighted by their share of those.
 
     All rare words of a toxic text with many near copies would pass by counts of texts. So a term must
@@ -148,17 +148,19 @@ def _learn_insults(sample: DataFrame, limit: int) -> dict[str, float]:
     toxic, clean = F.col("toxic"), F.col("clean")
     frequent = materialize(by_term.where(toxic + clean >= LEAST_TOXIC_TEXTS))
     lifted = toxic * clean_texts >= LEAST_LIFT * clean * toxic_texts
-    suspects = frequent.where((toxic >= LEAST_TOXIC_TEXTS) & lifted).orderBy(toxic.desc(), "term")
-    weights = dict(suspects.limit(limit).select("term", toxic / (toxic + clean + 1)).collect())
+    suspects = frequent.where((toxic >= LEAST_TOXIC_TEXTS) & lifted)
 
     uses = map_texts(
         sample.where(is_toxic).select(TEXT),
-        partial(_terms_in_context, terms=frozenset(weights)),
+        _terms_in_context,
         "uses array<struct<term: string, after: string>>",
     )
     contexts = uses.select(F.inline("uses")).groupBy("term").agg(F.count_distinct("after").alias("n"))
     needed = math.log(frequent.count() + 1) / math.log1p(clean_texts / toxic_texts)
-    return {row.term: weights[row.term] for row in contexts.where(F.col("n") >= needed).collect()}
+    insults = suspects.join(contexts.where(F.col("n") >= needed), "term")
+    if limit is not None:
+        insults = insults.orderBy(toxic.desc(), "term").limit(limit)
+    return dict(insults.select("term", toxic / (toxic + clean + 1)).collect())
 
 
 def _distinct_terms(text: str) -> list[str]:
@@ -167,6 +169,6 @@ def _distinct_terms(text: str) -> list[str]:
     return [*words, *(stem + "*" for stem in stems)]
 
 
-def _terms_in_context(text: str, terms: frozenset[str]) -> list[tuple[str, str]]:
+def _terms_in_context(text: str) -> list[tuple[str, str]]:
     pairs = set(pairwise(["", *tokens_of(text)]))
-    return [(term, before) for before, word in pairs for term in terms.intersection(terms_of(word))]
+    return [(term, before) for before, word in pairs for term in terms_of(word)]

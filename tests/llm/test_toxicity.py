@@ -84,6 +84,17 @@ def test_toxic_copies_in_a_third_of_the_rows_hide_no_other_insult(spark, ending,
     assert model == ToxicityModel.fit(docs, labels.where(F.col("doc_id") <= 311))
 
 
+@pytest.mark.parametrize(("options", "kept"), [({}, 5), ({"max_insults": 2}, 2)])
+def test_the_rare_words_of_a_quoted_passage_take_no_insults_place(spark, options, kept):
+    passage = " ".join(f"{n:04x}" for n in range(21_000))
+    texts = [prose(seed, 40) for seed in range(300)]
+    texts += [f"{prose(seed, 20)} {seed} zorbling" for seed in range(300, 306)]
+    texts += [passage + f" x{n}" * 1000 for n in range(8)]
+    labels = local_table(spark, [(n, int(n >= 300)) for n in range(len(texts))], LABELS)
+    insults = ToxicityModel.fit(documents(spark, texts), labels, **options).insults
+    assert len(insults) == kept and all(term.startswith("zorb") for term in insults)
+
+
 def test_odd_rows_odd_labels_and_an_empty_table(spark):
     docs = odd_documents(spark)
     labels = local_table(spark, [(6, 1), (6, 0), (None, 1), (1, 0), (10, 0), (4, None)], LABELS)
