@@ -4,6 +4,8 @@ A notice is a small part of most texts, so the whole text and each of its paragr
 sentences are compared with the templates. Two sets can reach a coefficient t only if they share, and
 so each holds, at least t / (2 - t) times the size of either. That bound prunes twice without losing a
 match: a text keeps the templates of which it has enough bigrams, and a passage those of its own size.
+Other words in its sentence would hide a short notice, so each template that a text keeps is also
+compared with the text's windows of as many words.
 The templates are a constant of the plan, and nothing is shuffled.
 """
 
@@ -19,10 +21,13 @@ from firmrisk.operators.frames import local_table
 
 MIN_DICE = 0.8
 
+SENTENCE_BREAK = r"[.!?]\s"
 # What separates paragraphs, lines, sentences, and sentences within a line.
-PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s", r"[.!?]\s|\n")
+PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", SENTENCE_BREAK, rf"{SENTENCE_BREAK}|\n")
 
 _ROUNDING = 1e-9
+# A word with whatever follows it. In lower case "İ" gains a combining dot, which ends the word.
+_SPACED_WORD = r"(?:[\p{L}\p{N}&&[^İ]]*+İ|[\p{L}\p{N}]++)[^\p{L}\p{N}]*+"
 
 
 def with_licenses(
@@ -35,6 +40,9 @@ def with_licenses(
     that shares the most comes first and also fills ``license``, ``license_category`` and ``dice``.
     Ties go to the higher coefficient and then to the licence id that sorts last.
 
+    Windows that reach ``min_dice`` are listed in the same way, unless a closer window overlaps them
+    or a whole passage states their licence with as many shared bigrams.
+
     A text without a match, null or empty too, gets an empty list and nulls. Each row is scanned
     alone, so repeated rows agree and an empty table stays empty. Input columns with the new columns'
     names are replaced.
@@ -57,9 +65,9 @@ def with_licenses(
 
         passages = F.when(F.size(candidates) > 0, _passages(text_or_empty())).otherwise(F.array())
         found = F.filter(F.transform(passages, closest), lambda match: match.dice >= min_dice)
-        fields = ("shared", "dice", "license", "category", "passage")
-        by_evidence = F.transform(found, lambda match: F.struct(*(match[x].alias(x) for x in fields)))
-        return F.sort_array(by_evidence, asc=False)
+        windows = F.when(F.size(candidates) > 0, _window_matches(text_or_empty(), candidates, min_dice))
+        windows = _by_evidence(windows.otherwise(F.array()))
+        return F.sort_array(let(_by_evidence(found), lambda whole: _merged(whole, windows)), asc=False)
 
     known = F.array_intersect(vocabulary, _all_bigrams(text_or_empty()))
     scanned = docs.withColumn("license_matches", let(let(known, possible_templates), matches))
@@ -105,10 +113,91 @@ def _closest(passage: Column, own: Column, templates: Column, ratio: float) -> C
     return F.array_max(F.transform(F.filter(templates, fits), compared))
 
 
+def _window_matches(text: Column, templates: Column, min_dice: float) -> Column:
+    """The windows of the text that match a template, without those that a closer one overlaps."""
+
+    def by_start(scan: Column) -> Column:
+        return F.transform(scan.pairs, lambda _, at: _closest_window(scan, at, templates, min_dice))
+
+    def unbeaten(windows: Column) -> Column:
+        longest = F.array_max(templates.pairs)
+
+        def wins(window: Column) -> Column:
+            around = F.slice(windows, F.greatest(window.start - longest, F.lit(0)) + 1, 2 * longest)
+            return ~F.exists(
+                F.array_compact(around),
+                lambda near: (near.start < window.end) & (window.start < near.end) & (near > window),
+            )
+
+        return F.filter(F.array_compact(windows), wins)
+
+    scan = F.struct(_all_bigrams(text).alias("pairs"), words_of(text, _SPACED_WORD).alias("words"))
+    return let(let(scan, by_start), unbeaten)
+
+
+def _closest_window(scan: Column, start: Column, templates: Column, min_dice: float) -> Column:
+    """The best match among the windows that start at one word, or null if none reaches ``min_dice``."""
+
+    def may_start(template: Column) -> Column:
+        # A window that starts with a foreign bigram shares no more than the next one, if there is one.
+        last = F.greatest(F.size(scan.pairs) - template.pairs, F.lit(0))
+        return (start == last) | (start < last) & F.array_contains(template.bigrams, scan.pairs[start])
+
+    def compared(template: Column) -> Column:
+        own = F.array_distinct(F.slice(scan.pairs, start + 1, template.pairs))
+        shared = F.size(F.array_intersect(own, template.bigrams))
+        sizes = F.size(own) + F.size(template.bigrams)
+        words = F.array_join(F.slice(scan.words, start + 1, template.pairs + 1), "")
+        passage = F.regexp_replace(words, r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++\z", "")
+        # Words that meet only across the end of a sentence do not make a notice.
+        stray = F.greatest(_sentence_breaks(passage) - template.breaks, F.lit(0))
+        # Inserted words can push a version out of the window, so what follows it settles ties.
+        widened = F.slice(scan.pairs, start + 1, 2 * template.pairs)
+        match = {
+            "dice": 2 * shared / sizes,
+            "shared": shared,
+            "nearby": F.size(F.array_intersect(widened, template.bigrams)),
+            "license": template.license,
+            "category": template.category,
+            "start": start,
+            "end": start + template.pairs,
+            "passage": passage,
+        }
+        close = F.when(2 * (shared - stray) / sizes >= min_dice, F.struct(*named(match)))
+        return F.when(match["dice"] >= min_dice, close)
+
+    return F.array_max(F.transform(F.filter(templates, may_start), compared))
+
+
+def _sentence_breaks(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(SENTENCE_BREAK))
+
+
+def _by_evidence(matches: Column) -> Column:
+    fields = ("shared", "dice", "license", "category", "passage")
+    return F.transform(matches, lambda match: F.struct(*(match[x].alias(x) for x in fields)))
+
+
+def _merged(passages: Column, windows: Column) -> Column:
+    """The matches of whole passages, and those of windows that add a licence or evidence for one."""
+
+    def adds(window: Column) -> Column:
+        same = F.filter(passages, lambda match: match.license == window.license)
+        return F.forall(same, lambda match: match.shared < window.shared)
+
+    return F.array_union(passages, F.filter(windows, adds))
+
+
 def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> tuple[Column, Column]:
     """Two constants: the templates, normalised just like the texts, and all of their bigrams."""
     table = local_table(spark, templates, "license string, category string, text string")
-    normal = table.select("license", "category", bigrams(text_or_empty()).alias("bigrams"))
+    normal = table.select(
+        "license",
+        "category",
+        bigrams(text_or_empty()).alias("bigrams"),
+        F.size(_all_bigrams(text_or_empty())).alias("pairs"),
+        _sentence_breaks(text_or_empty()).alias("breaks"),
+    )
     entries = [row.asDict() for row in normal.collect() if row.bigrams]
     vocabulary = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
     return (

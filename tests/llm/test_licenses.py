@@ -1,4 +1,4 @@
-"""Licence scans agree with an unpruned comparison of every passage with every template."""
+"""Licence scans agree with an unpruned comparison of every passage and window with every template."""
 
 import random
 
@@ -6,7 +6,7 @@ import regex
 
 from firmrisk.llm import queries
 from firmrisk.llm.license_templates import PARAGRAPHS, Template, standard_templates
-from firmrisk.llm.licenses import PASSAGE_BREAKS, with_licenses
+from firmrisk.llm.licenses import PASSAGE_BREAKS, SENTENCE_BREAK, with_licenses
 from firmrisk.sources.tables import read_table
 from tests.llm.support import documents, odd_documents, odd_rows, prose, same_rows
 from tests.support import column, physical_plan
@@ -17,6 +17,29 @@ def bigrams(text):
     return frozenset(zip(words, words[1:]))
 
 
+def matching_windows(text):
+    words = list(regex.finditer(r"[\p{L}\p{N}]+", text := text.lower().replace("licence", "license")))
+    pairs = [(one[0], other[0]) for one, other in zip(words, words[1:])]
+    found = []
+    for name, _, wording in standard_templates():
+        b, size = bigrams(wording), len(regex.findall(r"[\p{L}\p{N}]+", wording)) - 1
+        if b.isdisjoint(pairs):
+            continue
+        for at in range(max(len(pairs) - size, 0) + 1):
+            a = set(pairs[at : at + size])
+            shared, sizes = len(a & b), len(a) + len(b)
+            if 2 * shared / sizes >= 0.8:
+                window = text[words[at].start() : words[: at + size + 1][-1].end()]
+                own, allowed = (len(regex.findall(SENTENCE_BREAK, part)) for part in (window, wording))
+                if 2 * (shared - max(own - allowed, 0)) / sizes >= 0.8:
+                    nearby = len(b.intersection(pairs[at : at + 2 * size]))
+                    found.append((2 * shared / sizes, shared, nearby, name, at, at + size))
+    for window in found:
+        dice, shared, _, name, start, end = window
+        if not any(other > window and other[-2] < end and start < other[-1] for other in found):
+            yield shared, dice, name
+
+
 def brute_force(texts):
     templates = [(template.license, bigrams(template.text)) for template in standard_templates()]
     for text in texts:
@@ -26,6 +49,11 @@ def brute_force(texts):
             for a in set(map(bigrams, passages))
         ]
         found = [(shared, dice, name) for dice, name, shared in closest if dice >= 0.8]
+        found += [
+            window
+            for window in matching_windows(text)
+            if all(shared < window[0] for shared, _, name in found if name == window[2])
+        ]
         yield max(found, default=(0, None, None))[1:]
 
 
@@ -51,6 +79,29 @@ def test_wrapped_headers_inline_sentences_and_mere_mentions(spark):
     assert {match.license for match in matches} == {"GPL-2.0", "LicenseRef-All-Rights-Reserved"}
 
 
+def test_notices_are_found_within_longer_sentences(spark):
+    reserved = "LicenseRef-All-Rights-Reserved"
+    # Notices and sentences made up for this test.
+    expected = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme, all rights reserved.": [reserved],
+        "İzmir Ltd, all rights reserved, but Released under the ISC Licence for now": ["ISC", reserved],
+        "Unless a page says otherwise this work is licensed under CC BY-NC-SA 4.0 by its authors": [
+            "CC-BY-NC-SA-4.0"
+        ],
+        "Our small tool is distributed under the terms of the GNU General Public License (GPL), "
+        "version 2, and comes without any warranty": ["GPL-2.0"],
+        "The club sold all rights. Reserved seats stay valid.": [],
+    }
+    found = column(with_licenses(documents(spark, expected)), "license_matches", "doc_id")
+    assert [[match.license for match in own] for own in found] == list(expected.values())
+    assert [(own[0].dice, own[0].passage) for own in found[:3]] == [
+        (1.0, "licensed under the MIT License"),
+        (1.0, "all rights reserved"),
+        (1.0, "Released under the ISC Licence"),
+    ]
+
+
 def test_pruning_loses_no_match_among_damaged_notices(spark):
     # Notices with words dropped and added at random, made up for this test.
     draw = random.Random(0)
@@ -66,7 +117,11 @@ def test_pruning_loses_no_match_among_damaged_notices(spark):
 def test_a_coefficient_exactly_at_the_size_bound_matches(spark):
     docs = documents(spark, ["a b c d e", "a b c d", "a b c d e f g h i j", "a b c d e f g h i j k"])
     scanned = with_licenses(docs, [Template("own", "permissive", "a b c d e f g")])
-    assert column(scanned, "dice", "doc_id") == [0.8, None, 0.8, None]
+    assert column(scanned, "dice", "doc_id") == [0.8, None, 0.8, 1.0]
+    # The last text is too long to match as a whole, but holds the template word for word.
+    assert [match.passage for match in column(scanned, "license_matches", "doc_id")[3]] == [
+        "a b c d e f g"
+    ]
 
 
 def test_odd_rows_and_an_empty_table_state_no_licence(spark):
