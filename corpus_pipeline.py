@@ -38,9 +38,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_tokens`` and byte-level BPE ``ids``."""
-    encoded = bpe.encode(docs, bpe.Tokenizer.load())
-    return encoded.select(DOC_ID, F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    """Give each row's ``doc_id``, ``n_tokens``, byte-level BPE ``ids`` and their ``decoded_sha256``."""
+    tokenizer = bpe.Tokenizer.load()
+    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, keep=(DOC_ID, "ids"))
+    return decoded.select(
+        DOC_ID,
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -1,10 +1,11 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
 from collections import Counter
+from hashlib import sha256
 
 import corpus_pipeline
 from firmrisk.llm.corpus import stored
-from tests.llm.support import documents, odd_documents, prose, public_encoder
+from tests.llm.support import documents, odd_documents, odd_rows, prose, public_encoder, same_rows
 
 
 def run_stages(spark, docs):
@@ -64,7 +65,13 @@ def test_every_stage_takes_odd_rows_directly(spark):
     assert corpus_pipeline.encode_tokens(spark, docs, "").count() == docs.count()
 
 
+def test_the_last_stage_decodes_its_ids_to_the_texts(spark):
+    encoded = corpus_pipeline.encode_tokens(spark, odd_documents(spark), "")
+    digests = [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in odd_rows()]
+    assert same_rows(encoded.select("doc_id", "decoded_sha256"), digests)
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.columns == ["doc_id", "n_tokens", "ids"] and encoded.isEmpty()
+    assert encoded.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"] and encoded.isEmpty()
