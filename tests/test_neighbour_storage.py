@@ -2,8 +2,9 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-from firmrisk.operators import neighbours
+from firmrisk.operators import embedding, neighbours
 from firmrisk.operators.frames import block_starts
 from firmrisk.schema import ID
 from firmrisk.session import scratch_root
@@ -32,3 +33,29 @@ def test_the_search_leaves_no_more_on_disk_than_its_links(spark):
     expected = np.linalg.norm(matrix[:, None] - matrix, axis=2).argsort(axis=1)[:, 1:31]
     found = np.stack(graph.orderBy(ID).toPandas().neighbours)
     assert (found[:, :, None] == expected[:, None]).any(axis=1).mean() > 0.995
+
+
+def linked_firms(rows):
+    """Firms at random places, each with the next three as its neighbours."""
+    table = pd.DataFrame(np.random.default_rng(6).normal(size=(rows, 2)), columns=["x", "y"])
+    links = list((np.arange(rows)[:, None] + [1, 2, 3]) % rows)
+    return table.reset_index(names=ID).assign(neighbours=links, distances=[[1.0, 2.0, 4.0]] * rows)
+
+
+def test_the_layout_leaves_only_its_last_pass_on_disk(spark, monkeypatch):
+    firms = spark.createDataFrame(pa.Table.from_pandas(linked_firms(3000)))
+    monkeypatch.setattr(embedding, "nearest_neighbours", lambda *_: firms.drop("x", "y"))
+    points = firms.selectExpr(ID, "x AS a", "y AS b")
+    layout, stored = with_bytes_left(spark, lambda: embedding.embed(points, ["a", "b"]))
+    assert layout.count() == 3000
+    assert stored < 32 * 3000
+
+
+def test_each_tile_sees_where_its_neighbours_in_other_tiles_stand(spark):
+    table = linked_firms(90).assign(tile=lambda firms: firms[ID] // 2 % 4)
+    everyone = pa.Table.from_pandas(table)
+    tiles = spark.createDataFrame(everyone)
+    moved = embedding._run_pass(tiles, tiles.select(ID, "x", "y"), 0).toArrow().sort_by(ID)
+    parts = [pa.Table.from_pandas(tile) for _, tile in table.groupby("tile")]
+    expected = pa.concat_tables(embedding._run_epochs(0, tile, everyone) for tile in parts)
+    assert moved.to_pydict() == expected.sort_by(ID).to_pydict()
