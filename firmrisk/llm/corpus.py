toxicity_scores (op4): filter texts before word-level work

Symptom: Toxicity scoring took 407 CPU seconds a GB on 0.51 GB of documents, 330 of them in Python.
Evidence: Scoring took 85 task seconds, as it split every text into tokens although few hold an insult. Fingerprinting took 75, and covered the held-out third, which can have no training label.
Fix: One Arrow search per batch finds the texts with an insult or violent word, and only those are split for the transducers. Held-out documents are filtered out before the fit. Every document is still scored as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 520 -> 387 s, shuffle 0.27 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 84 -> 72 MB; at 6 GB of input CPU 2761 -> 1520 s, shuffle 1.28 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 18.19 -> 18.19 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 336 -> 117 MB; with hot keys, at 0.6 GB of input CPU 327 -> 279 s, shuffle 0.15 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 84 -> 69 MB.

@@ -1,6 +1,6 @@
 """What all corpus operators share: words, row identity, stored tables and per-text functions."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -96,14 +96,22 @@ def sliced(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
             yield batch.slice(start, rows)
 
 
-def map_texts(rows: DataFrame, function: Callable[[Any], Any], result: str) -> DataFrame:
-    """Replace the ``text`` column by a function of it; ``result`` is the new column as DDL."""
+def map_texts(
+    rows: DataFrame,
+    function: Callable[[Any], Any],
+    result: str,
+    prepare: Callable[[pa.Array], Iterable[pa.Scalar]] = iter,
+) -> DataFrame:
+    """Replace the ``text`` column by a function of it; ``result`` is the new column as DDL.
+
+    The texts first pass through ``prepare``, for work that is cheaper on many of them at once.
+    """
     (field,) = StructType.fromDDL(result)
     name, arrow_type = field.name, to_arrow_type(field.dataType)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 500):
-            values = pa.array([function(text.as_py()) for text in batch[TEXT]], arrow_type)
+            values = pa.array([function(text.as_py()) for text in prepare(batch[TEXT])], arrow_type)
             yield batch.append_column(name, values).drop_columns(TEXT)
 
     return rows.mapInArrow(apply, StructType([*rows.drop(TEXT).schema, field]))

@@ -46,7 +46,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that never saw the labels of the held-out third."""
     docs = read_table(spark, data_dir, "documents")
-    scored = ToxicityModel.fit(docs, _training_labels(spark, data_dir)).score(docs)
+    # Spark cannot move the labels' filter below the Python step that fingerprints the texts.
+    scored = ToxicityModel.fit(docs.where(~held_out()), _training_labels(spark, data_dir)).score(docs)
     return scored.select(DOC_ID, held_out().alias("held_out"), *scored.drop(DOC_ID).columns)
 
 

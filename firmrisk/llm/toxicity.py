@@ -113,8 +113,11 @@ def _sample_without_copies(docs: DataFrame, labels: DataFrame, max_rows: int) ->
 
 
 def _match_clauses(texts: DataFrame, insults: Mapping[str, float]) -> DataFrame:
+    """Sum up each text's clauses. ``tokens`` only scales the weight, and may be 0 where that is 0."""
     result = "found struct<tokens: bigint, weight: double, n_clauses: bigint, worst_clause: string>"
-    return map_texts(texts, partial(_summarize_clauses, grammar=Grammar(insults)), result)
+    grammar = Grammar(insults)
+    summarize = partial(_summarize_clauses, grammar=grammar)
+    return map_texts(texts, summarize, result, prepare=grammar.blank_harmless)
 
 
 def _summarize_clauses(text: str, grammar: Grammar) -> tuple[int, float, int, str | None]:

@@ -9,12 +9,18 @@ import re
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
+
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from firmrisk.operators.blocks import ship_with_tasks
 
 # The symbols of words, then those that transducers write, and the end of a clause.
 OTHER, INSULT, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATION, SPEECH, QUOTE = SYMBOLS = range(9)
 THREAT, ABUSE, END = range(9, 12)
+# No clause is abusive without one of these.
+TRIGGERS = (INSULT, VIOLENCE)
 
 # The words of each symbol in English, German, French and Spanish. Labels add further insults.
 SEED_WORDS = {
@@ -41,6 +47,9 @@ SEED_WORDS = {
 REACH = 4
 STEM_LENGTHS = (7, 6, 5, 4)
 REMEMBERED_TOKENS = 500_000
+# Arrow gives a regular expression a fixed amount of memory, so a long lexicon is searched in parts.
+TERMS_PER_SEARCH = 1_000
+BYTES_PER_SEARCH = 2 * 2**20
 
 # A word, a mark that ends a clause together with any closing quotation mark, or a quotation mark.
 _TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?;]["”»]?|[\n"“”„«»]""")
@@ -131,7 +140,11 @@ CASCADE = (
 
 def tokens_of(text: str) -> list[str]:
     """The lower-case words of a text, and the marks that end or quote its clauses."""
-    return _TOKEN.findall(text.lower().replace("’", "'"))
+    return _TOKEN.findall(_folded(text))
+
+
+def _folded(text: str) -> str:
+    return text.lower().replace("’", "'")
 
 
 def terms_of(word: str) -> list[str]:
@@ -139,6 +152,15 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:length] + "*" for length in STEM_LENGTHS if length <= len(word))]
 
 
+def _pattern_of(terms: tuple[str, ...]) -> str:
+    """Finds these words and stems, and a few more, as Arrow ends a word at any non-ASCII letter."""
+    words = "|".join(re.escape(term) for term in terms if not term.endswith("*"))
+    choices = [re.escape(term[:-1]) for term in terms if term.endswith("*")]
+    if words:
+        choices.append(rf"(?:{words})(?:\W|$)")
+    return rf"(?:^|\W)(?:{'|'.join(choices)})"
+
+
 class _Lexicon(dict):
     """Each token's symbol and weight, looked up when first seen. Ordinary words map to None."""
 
@@ -165,6 +187,8 @@ class Grammar:
 
     def __init__(self, insults: Mapping[str, float]):
         self._lexicon = _Lexicon(insults)
+        triggers = {*insults, *(word for symbol in TRIGGERS for word in SEED_WORDS[symbol].split())}
+        self._searches = list(map(_pattern_of, batched(sorted(triggers), TERMS_PER_SEARCH)))
         composed = reduce(Transducer.then, CASCADE)
         states, numbers = [composed.start], {composed.start: 0}
         self._arcs: list[list[tuple[int, float]]] = []
@@ -177,10 +201,22 @@ class Grammar:
             self._arcs.append([(numbers[to], weight * (out == ABUSE)) for to, out, weight in arcs])
         self._finals = [composed.final(state) for state in states]
 
+    def blank_harmless(self, texts: pa.Array) -> Iterator[pa.Scalar]:
+        """The texts, with those emptied that hold no insult or violent word and so cannot match.
+
+        One search through many texts costs far less than splitting them into tokens.
+        """
+        step = max(1, len(texts) * BYTES_PER_SEARCH // max(texts.nbytes, 1))
+        for start in range(0, len(texts), step):
+            some = texts.slice(start, step)
+            folded = pa.array([_folded(text.as_py()) for text in some], some.type)
+            found = (pc.match_substring_regex(folded, pattern) for pattern in self._searches)
+            yield from pc.if_else(reduce(pc.or_, found), some, "")
+
     def matches(self, tokens: list[str]) -> Iterator[tuple[float, int, int]]:
         """The weight of each abusive clause, with the index of its first token and that of its end."""
         entries = list(map(self._lexicon.__getitem__, tokens))
-        if not any(symbol in (INSULT, VIOLENCE) for symbol, _ in set(filter(None, entries))):
+        if not any(symbol in TRIGGERS for symbol, _ in set(filter(None, entries))):
             return
         state, abuse, first = 0, 0.0, 0
         for index, entry in enumerate([*entries, (END, 1.0)]):

@@ -3,12 +3,14 @@
 Every abusive sentence here is made up for the tests.
 """
 
+import random
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firmrisk.llm import queries
+from firmrisk.llm import queries, toxicity
 from firmrisk.llm.learning import held_out
 from firmrisk.llm.toxicity import ToxicityModel
 from firmrisk.llm.toxicity_grammar import Grammar, tokens_of
@@ -46,6 +48,42 @@ def test_the_weights_of_clauses(text, weights):
     assert [weight for weight, _, _ in matches] == pytest.approx(weights)
 
 
+def test_only_texts_with_an_insult_or_a_violent_word_are_split_into_tokens(spark):
+    texts = [prose(1, 500), "A foolproof skill, you zorb.", "", "You FOOL.", "Zorblings", "kill"]
+    found = toxicity._match_clauses(documents(spark, texts), {"zorbl*": 0.5})
+    assert column(found.select("doc_id", "found.*"), "tokens", "doc_id") == [0, 0, 0, 3, 1, 1]
+
+
+@pytest.mark.parametrize("filler", [0, 2500])
+def test_no_text_with_an_abusive_clause_is_blanked(filler):
+    insults = {"zorbl*": 0.5, "o'gre": 0.5, "ζορβος": 0.5, "зорб*": 0.5, "漢字": 0.5, "?": 0.5, "\n": 0.5}
+    grammar = Grammar(insults | {f"n{n:04d}*": 0.5 for n in range(filler)})
+    words = "you IDIOT Zorblings O’GRE ΖΟΡΒΟΣ ЗОРБЫ 漢字 CRÉTIN ABRUTİ \u212aill n2499x".split()
+    pieces = [*words, *" \n'’«—_é7.?\x00\xa0\u0301🙂"]
+    draw = random.Random(filler)
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in range(20_000)]
+    texts.insert(7, "calm " * 500_000 + "idiot")
+    blanked = [text.as_py() for text in grammar.blank_harmless(pa.array(texts))]
+    for text, left in zip(texts, blanked, strict=True):
+        assert left == text or (left == "" and not any(grammar.matches(tokens_of(text))))
+
+
+def test_texts_of_the_held_out_third_are_scored_but_not_fingerprinted(spark, tmp_path, monkeypatch):
+    def fingerprint(text):
+        if text == b"held out":
+            raise ValueError("This text can have no training label.")
+        return len(text)
+
+    ids = [None, *range(20), *range(10)]
+    docs = documents(spark, [None] * len(ids), ids).withColumn("text", F.when(held_out(), "held out"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    local_table(spark, [(n, 0) for n in ids], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(toxicity, "fingerprint", fingerprint)
+    scored = queries.toxicity_scores(spark, str(tmp_path))
+    assert same_rows(scored.select("doc_id", "n_clauses", "worst_clause"), [(n, 0, None) for n in ids])
+    assert not scored.where("held_out").isEmpty()
+
+
 def test_without_labels_the_built_in_weights_decide(spark):
     texts = ["Fine. You are an idiot.", "You are not an idiot.", prose(1, 40_000) + ". I will kill you"]
     docs = documents(spark, texts)
