simhash_groups (op3): emit no ball for isolated fingerprints

Symptom: Near-duplicate grouping shuffled 32 MB for 0.10 GB of documents and 226 MB for 0.51 GB, a growth power of 1.21.
Evidence: 209 MB were 15.3 million variants, 65 for each distinct fingerprint, which gave only 5,690 links. These rows compress worse as they spread over more partitions. CPU already grew with power 1.00.
Fix: An exact filter on blocks of bits first leaves out the fingerprints whose ball can meet no other. Its keys widen with the table, so chance matches stay rare. Ball hashing still finds every link, and the groups are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 323 -> 288 s, shuffle 0.37 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 168 -> 76 MB; at 6 GB of input CPU 1639 -> 1284 s, shuffle 3.82 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 6.36 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 0.6 GB of input CPU 268 -> 251 s, shuffle 0.29 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 134 -> 72 MB.

@@ -1,14 +1,16 @@
 """Near-duplicate detection by SimHash fingerprints and meet-in-the-middle ball hashing.
 
 Two fingerprints within a radius of each other have a common variant within half that radius of both.
-So every distinct fingerprint emits all such variants, and a shuffle on them finds every link. Copies
-share a fingerprint and take part once, and a variant can be reached from only as many fingerprints
-as a ball holds (65 for a radius of 2), so no group grows with the corpus.
+So a fingerprint emits all such variants, and a shuffle on them finds every link. Copies share a
+fingerprint and take part once, and a variant can be reached from only as many fingerprints as a ball
+holds (65 for a radius of 2), so no variant's group grows with the corpus. An exact filter first leaves
+out the fingerprints whose ball can meet no other; it links nothing itself.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
+from math import comb
 
 import numpy as np
 import xxhash
@@ -26,6 +28,8 @@ HASH_SEED = 42
 BITS = 64
 SHINGLES_PER_PASS = 65_536
 
+_SIGNED_BITS = [*(1 << place for place in range(BITS - 1)), -1 << BITS - 1]
+
 ship_with_tasks(__name__)
 
 
@@ -72,12 +76,12 @@ def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
 
     Fingerprints that collide on a variant are paired only with the one nearest to it, the hub. If two
     of them are close enough to meet halfway there, the hub is close enough to both. A ball holds 65
-    variants up to a distance of 2, and 2,081 up to 4.
+    variants up to a distance of 2, and 2,081 up to 4. The table is counted first, so store it.
     """
-    flips = number_array(_bit_masks((max_distance + 1) // 2), "bigint")
+    radius = (max_distance + 1) // 2
+    flips = number_array(_bit_masks(radius), "bigint")
     variants = (
-        prints.select("fingerprint")
-        .distinct()
+        _without_isolated(prints, radius)
         .withColumn("flip", F.explode(flips))
         .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"))
     )
@@ -102,12 +106,44 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > shingles), "little", signed=True)
 
 
+def _without_isolated(prints: DataFrame, radius: int) -> DataFrame:
+    """The distinct fingerprints that equal another under one of the :func:`_block_masks`."""
+    masks = number_array(_block_masks(radius, prints.count()), "bigint")
+    alike = Window.partitionBy(F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return (
+        prints.select("fingerprint")
+        .distinct()
+        .withColumn("mask", F.explode(masks))
+        .withColumn("alike", F.count("*").over(alike))
+        .where(F.col("alike") > 1)
+        .select("fingerprint")
+        .distinct()
+    )
+
+
+def _block_masks(radius: int, rows: int) -> Iterator[int]:
+    """Masks such that two fingerprints whose balls meet are equal under at least one.
+
+    The bits are dealt into blocks. Two such fingerprints differ in at most ``2 * radius`` blocks, and
+    there is a mask for each way to leave out so many. More blocks give more masks but fewer matches
+    by chance; their number is the one that shuffles least for a table of ``rows`` rows.
+    """
+    left_out, ball = 2 * radius, sum(comb(BITS, size) for size in range(radius + 1))
+
+    def rows_per_fingerprint(count: int) -> float:
+        chance_matches = rows / 2 ** (BITS * (count - left_out) / count)
+        return comb(count, left_out) * (1 + chance_matches * ball)
+
+    count = min(range(left_out + 1, BITS + 1), key=rows_per_fingerprint)
+    blocks = [sum(_SIGNED_BITS[first::count]) for first in range(count)]
+    return map(sum, combinations(blocks, count - left_out))
+
+
 def _distance(one: str, other: str) -> Column:
     return F.bit_count(F.col(one).bitwiseXOR(F.col(other)))
 
 
 def _bit_masks(most: int) -> Iterator[int]:
     """Every signed 64-bit number with at most this many bits set."""
-    bits = [*(1 << place for place in range(BITS - 1)), -1 << BITS - 1]
     for size in range(most + 1):
-        yield from map(sum, combinations(bits, size))
+        yield from map(sum, combinations(_SIGNED_BITS, size))

@@ -1,6 +1,7 @@
 """SimHash groups agree with a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -9,6 +10,7 @@ from firmrisk.llm.components import component_roots
 from firmrisk.operators.frames import local_table
 from firmrisk.sources.tables import read_table
 from tests.llm.support import documents, groups_within, odd_documents, odd_rows, same_rows, simhash_of
+from tests.support import shuffles
 
 
 def test_fingerprints_follow_their_definition():
@@ -42,6 +44,24 @@ def test_ball_hashing_connects_exactly_what_is_close(spark, distance):
     assert 1 < len(set(least.values())) < len(prints)
 
 
+def test_isolated_fingerprints_shuffle_no_variants_however_often_they_are_copied(spark):
+    draw = random.Random(0)
+    prints = [draw.getrandbits(64) - 2**63 for _ in range(2000)]
+    near = prints[0] ^ 0b101
+    table = local_table(spark, [[own] for own in [*prints, near, None, 0] * 2], "fingerprint bigint")
+    links = simhash.close_fingerprints(table, 2)
+    assert len(prints) < sum(rows for rows, _ in shuffles(links)) < 10 * len(prints)
+    assert [set(link) for link in links.collect()] == [{prints[0], near}]
+
+
+@pytest.mark.parametrize("rows", [0, 10**6, 10**9, 10**11])
+def test_a_few_masks_hide_any_two_bits_and_rarely_match_by_chance(rows):
+    masks = [mask % 2**64 for mask in simhash._block_masks(1, rows)]
+    for one, other in combinations(range(64), 2):
+        assert any(mask & (1 << one | 1 << other) == 0 for mask in masks)
+    assert len(masks) <= 21 and sum(rows / 2 ** mask.bit_count() for mask in masks) < 0.1
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(0).sample(range(200), 200)
     star = [(5000, leaf) for leaf in range(1000, 1300)]

@@ -80,6 +80,22 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles(df: DataFrame) -> list[tuple[int, int]]:
+    """Run the query, and give the rows and the uncompressed bytes that each of its shuffles wrote."""
+
+    def within(node) -> Iterator[tuple[int, int]]:
+        if node.nodeName() == "Exchange":
+            counters = node.metrics()
+            yield counters.apply("shuffleRecordsWritten").value(), counters.apply("dataSize").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from within(node.plan())
+        for index in range(node.children().size()):
+            yield from within(node.children().apply(index))
+
+    df.collect()
+    return list(within(df._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def from_pandas(spark: SparkSession, table: pd.DataFrame) -> DataFrame:
     """The table in Spark, with NaN as null."""
     return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
