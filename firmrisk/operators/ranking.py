metric_report: shuffle a slice only as its ties require

Symptom: The report shuffled 84 MB, written and read, for 11 MB of scores of 300,000 firms.
Evidence: Ranking shuffled all 1.5 million scores (28 MB), even those whose rank follows from a count of their ties. The metrics shuffled nearly distinct scores twice (16 MB each), first to add up ties that they hardly have.
Fix: Rows are routed by the ties in their slice. Frequent scores take their rank from the table of slices where they lie, and the metrics add up ties first only where that halves a slice. Only tables of slices are broadcast, and their length is bounded at any data size.
Effect: at 1 GB of input CPU 315 -> 310 s, shuffle 0.90 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 946 -> 864 s, shuffle 6.39 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 2.38 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 604 -> 805 MB; with hot keys, at 1 GB of input CPU 303 -> 306 s, shuffle 0.91 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.40 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -3,7 +3,7 @@
 A window without partitions would sort the table in one task. Instead each column is cut into
 slices of similar size, rows are ranked within their slice, and the sizes of the slices below are
 added. Every cut point is a slice of its own, so a value that a large share of the rows have in
-common needs no sorting at all and its rows stay spread over the cluster.
+common needs no shuffle or sort at all and its rows stay spread over the cluster.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from firmrisk.session import materialize
 ROWS_PER_SLICE = 25_000
 MAX_SLICES = 20_000
 DRAWS_PER_SLICE = 16
+# At most so many frequent values of a column become cut points too, each drawn so often at least.
+MAX_FREQUENT = 5_000
+DRAWS_PER_FREQUENT = 4
 
 # Sketched cut points leave at most 1/500 + 2 * 0.0002 of the rows between two of them.
 SKETCH_SLICES = 500
@@ -47,9 +50,10 @@ def rank_counts(
 
     The result has the ``keep`` and ``by`` columns, ``series`` (the column's index), ``value``, and
     for each weight ``w`` the row's own ``w``, ``w_below``, ``w_equal`` and ``w_total``. Sums run
-    within the groups of ``by``. The ``keep`` columns should tell rows apart, as they spread ties.
+    within the groups of ``by``. Rows with a frequent value are counted where they lie.
     """
-    edges = {name: _edges_around(cuts) for name, cuts in sampled_cuts(df, columns).items()}
+    cuts = sampled_cuts(df, columns, frequent=MAX_FREQUENT)
+    edges = {name: _edges_around(points) for name, points in cuts.items()}
     values = stack_slices(df.withColumns(dict(weights)), edges, [*keep, *by, *weights])
     # The most varied key comes first, as Spark's sort looks at the others only to break its ties.
     slice_key = ["slice", "series", *by]
@@ -65,42 +69,52 @@ def rank_counts(
     lookup = Lookup(materialize(slices), slice_key)
     values = lookup.attach(values, slice_key, {name: name for name in figures})
 
-    tied = F.col("tied")
-    # Sorting by the value alone is a cheap radix sort, which leaves the window's own little to do.
-    values = (
-        values.withColumn("salt", F.when(tied, F.xxhash64(*keep)))
-        .repartition(*slice_key, "salt")
-        .sortWithinPartitions("value")
-    )
-    within = Window.partitionBy(*slice_key, "salt").orderBy("value")
-    counts = []
+    within = Window.partitionBy(*slice_key).orderBy("value")
+    from_slice, from_window, counts = {}, {}, []
     for name in weights:
-        up_to = F.sum(name).over(within.rangeBetween(Window.unboundedPreceding, 0))
-        equal = F.sum(name).over(within.rangeBetween(0, 0))
-        counts += [
-            (F.col(f"{name}_before") + up_to - equal).alias(f"{name}_below"),
-            F.when(tied, F.col(f"{name}_slice")).otherwise(equal).alias(f"{name}_equal"),
-            f"{name}_total",
-        ]
-    return values.select(*keep, *by, "series", "value", *weights, *counts)
+        up_to, equal = f"{name}_up_to", f"{name}_equal"
+        from_slice[up_to] = from_slice[equal] = F.col(f"{name}_slice")
+        from_window[up_to] = F.sum(name).over(within.rangeBetween(Window.unboundedPreceding, 0))
+        from_window[equal] = F.sum(name).over(within.rangeBetween(0, 0))
+        below = F.col(f"{name}_before") + F.col(up_to) - F.col(equal)
+        counts += [below.alias(f"{name}_below"), equal, f"{name}_total"]
+    tied = values.where("tied").withColumns(from_slice)
+    # Sorting by the value alone is a cheap radix sort, which leaves the window's own little to do.
+    others = values.where(~F.col("tied")).repartition(*slice_key).sortWithinPartitions("value")
+    counted = tied.unionByName(others.withColumns(from_window))
+    return counted.select(*keep, *by, "series", "value", *weights, *counts)
 
 
 def value_counts(df: DataFrame, cuts: Edges, weights: Mapping[str, Column]) -> DataFrame:
     """Like :func:`rank_counts` for the columns of ``cuts``, but with one row per distinct value.
 
-    Ties are added up before the shuffle, so this is the cheaper way when rows need not be told apart.
+    This is the cheaper way when rows need not be told apart. Adding up ties before they meet their
+    slice takes a shuffle of its own, so it is done where it at least halves the slice's rows.
     """
     slice_key, sums = ["slice", "series"], [F.sum(name).alias(name) for name in weights]
     values = stack_slices(df.withColumns(dict(weights)), cuts, list(weights))
     whole, within = Window.partitionBy("series"), Window.partitionBy(*slice_key).orderBy("value")
-    offsets, counts = {}, {}
+    offsets, in_slice, counts = {}, {}, {}
     for name in weights:
-        offsets[f"{name}_before"] = F.sum(name).over(whole.orderBy("slice")) - F.col(name)
+        before, up_to, equal = f"{name}_before", f"{name}_up_to", f"{name}_equal"
+        offsets[before] = F.sum(name).over(whole.orderBy("slice")) - F.col(name)
         offsets[f"{name}_total"] = F.sum(name).over(whole)
-        counts[f"{name}_below"] = F.col(f"{name}_before") + F.sum(name).over(within) - F.col(name)
-        counts[f"{name}_equal"] = F.col(name)
-    slices = values.groupBy(*slice_key).agg(*sums).withColumns(offsets).drop(*weights)
-    return values.groupBy("value", *slice_key).agg(*sums).join(slices, slice_key).withColumns(counts)
+        in_slice[up_to] = F.sum(name).over(within)
+        in_slice[name] = F.sum(name).over(within.rangeBetween(0, 0))
+        counts[f"{name}_below"] = F.col(before) + F.col(up_to) - F.col(name)
+        counts[equal] = F.col(name)
+    halves = F.count("*") >= 2 * F.approx_count_distinct("value", rsd=0.2)
+    slices = values.groupBy(*slice_key).agg(*sums, halves.alias("halves")).withColumns(offsets)
+    # A column has at most about MAX_SLICES slices, however many rows there are.
+    slices = F.broadcast(materialize(slices.drop(*weights)))
+
+    marked = values.join(slices.drop(*offsets), slice_key)
+    summed = marked.where("halves").groupBy("value", *slice_key).agg(*sums)
+    rows = summed.unionByName(marked.where(~F.col("halves")).drop("halves"))
+    repeated = F.equal_null("value", F.lag("value").over(within))
+    distinct = rows.withColumns({**in_slice, "repeated": repeated}).where(~F.col("repeated"))
+    counted = distinct.join(slices, slice_key).withColumns(counts)
+    return counted.select(*slice_key, "value", *weights, *offsets, *counts)
 
 
 def mid_ranks(
@@ -198,16 +212,25 @@ def _with_slices(df: DataFrame, edges: Edges) -> tuple[DataFrame, list[str]]:
     return sliced, slices
 
 
-def sampled_cuts(df: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    """Cut points from a bounded sample. They balance the work; no result depends on them."""
+def sampled_cuts(df: DataFrame, columns: Sequence[str], frequent: int = 0) -> dict[str, list[float]]:
+    """Cut points from a bounded sample. They balance the work; no result depends on them.
+
+    With ``frequent``, every value that about one in so many rows has is a cut point too.
+    """
     rows = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_SLICES, max(2 * cores, rows // ROWS_PER_SLICE))
-    fraction = min(1.0, slices * DRAWS_PER_SLICE / max(rows, 1))
+    step = max(DRAWS_PER_SLICE, min(rows, frequent * DRAWS_PER_FREQUENT) // slices)
+    fraction = min(1.0, slices * step / max(rows, 1))
     sample = df.select(*columns).sample(fraction, seed=0).toArrow()
-    drawn = {name: np.sort(sample[name].drop_null().to_numpy())[::DRAWS_PER_SLICE] for name in columns}
-    # Slicing needs a cut; without a sample it is one that no value lies below.
-    return {name: np.unique(own + 0.0).tolist() or [_LOWEST] for name, own in drawn.items()}
+    cuts = {}
+    for name in columns:
+        drawn = np.sort(sample[name].drop_null().to_numpy()) + 0.0
+        values, draws = np.unique(drawn, return_counts=True)
+        is_frequent = (draws >= DRAWS_PER_FREQUENT) & (draws * frequent >= len(drawn))
+        # Slicing needs a cut; without a sample it is one that no value lies below.
+        cuts[name] = np.union1d(drawn[::step], values[is_frequent]).tolist() or [_LOWEST]
+    return cuts
 
 
 def _edges_around(cuts: Sequence[float]) -> list[float]:

@@ -11,7 +11,7 @@ from firmrisk.operators import decisions, metrics, ranking, thresholds
 from firmrisk.operators.frames import local_table
 from firmrisk.plans import evaluation
 from firmrisk.schema import ENSEMBLE, MODELS
-from tests.support import column, many_partitions, roc_auc, score_table
+from tests.support import assert_same_rows, column, many_partitions, roc_auc, score_table, shuffles
 
 FIRST = MODELS[:1]
 TIED_SCORES, TIED_LABELS = [0.9, 0.8, 0.7, 0.7, 0.2, 0.1], [1, 0, 1, 0, 0, 1]
@@ -56,6 +56,36 @@ def test_a_score_that_all_firms_share_is_ranked_in_many_tasks(spark):
     assert tasks.task.value_counts().max() < 200
 
 
+def test_coarse_scores_are_ranked_without_shuffling_their_rows(spark):
+    table = score_table(spark, np.arange(5000) % 500 / 500, [0] * 5000)
+    counts = ranking.rank_counts(table, FIRST, {"rows": F.lit(1)})
+    assert sum(rows for rows, _ in shuffles(counts)) < 50
+    assert column(counts, "rows_below") == [number % 500 * 10 for number in range(5000)]
+
+
+def test_distinct_scores_are_shuffled_once_and_a_frequent_one_is_added_up_first(spark):
+    scores = [*np.random.default_rng(0).random(4000), *[0.5] * 1000]
+    table = score_table(spark, scores, [0] * len(scores))
+    with many_partitions(spark):
+        cuts = {FIRST[0]: (np.arange(1, 20) / 20).tolist()}
+        counts = ranking.value_counts(table, cuts, {"rows": F.lit(1)})
+        assert 4000 < sum(rows for rows, _ in shuffles(counts)) < 4500
+    values, equal = np.unique(scores, return_counts=True)
+    expected = zip(values.tolist(), (equal.cumsum() - equal).tolist(), equal.tolist())
+    assert_same_rows(counts.select("value", "rows_below", "rows_equal").collect(), list(expected))
+
+
+def test_ranks_and_metrics_with_nulls_and_repeated_ids(spark):
+    rows = [(1, True, 0.9), (1, True, 0.5), (None, False, 0.5), (None, False, 0.1), (2, None, 0.5)]
+    rows += [(3, False, 0.5), (3, False, 0.5), (4, True, None), (5, None, 0.7), (6, False, 0.7)]
+    table = local_table(spark, rows, f"company_id bigint, distress boolean, {FIRST[0]} double")
+    ranks = [(1, 9, 0.9, 9.0), (None, 9, 0.5, 4.0), (2, 9, 0.5, 4.0), (3, 9, 0.5, 4.0)]
+    ranks += [(5, 9, 0.7, 7.5), (6, 9, 0.7, 7.5)]
+    assert_same_rows(ranking.mid_ranks(table, FIRST).collect(), ranks)
+    assert metrics.ranking_metrics(table, FIRST).first()[1:] == pytest.approx((9, 2, 5 / 7, 5 / 8))
+    assert metrics.ranking_metrics(table.limit(0), FIRST).first()[1:] == (0, 0, None, None)
+
+
 def test_a_batch_of_one_ranks_highest(spark):
     assert column(ranking.with_rank_ensemble(score_table(spark, [0.01], [0])), ENSEMBLE) == [1.0]
 
